@@ -316,3 +316,104 @@ def issue_receipts(spark, path):
                 "drivers", "users")
     receipts, _ = documents.issue_receipts(t, CLOSE_OF_HISTORY, RECOVERY_USER)
     return receipts
+
+
+# Bulk changes from the command log. Each returns its per-command result; the
+# changed tables are written by the batch job in lotwise.plans.batch.
+
+def _with_log(spark, path, *names):
+    from lotwise.sources.tables import read_command_log
+    t = _tables(spark, path, *names)
+    return t, read_command_log(spark, path)
+
+
+def add_users(spark, path):
+    from lotwise.changes import users
+    return users.add_users(*_with_log(spark, path, "users")).result
+
+
+def update_users(spark, path):
+    from lotwise.changes import users
+    return users.update_users(*_with_log(spark, path, "users")).result
+
+
+def delete_users(spark, path):
+    from lotwise.changes import users
+    t, log = _with_log(spark, path, "users", "parking_tickets", "payments", "shifts",
+                       "audit_logs")
+    return users.delete_users(t, log).result
+
+
+def add_slots(spark, path):
+    from lotwise.changes import slots
+    return slots.add_slots(*_with_log(spark, path, "parking_slots")).result
+
+
+def update_slots(spark, path):
+    from lotwise.changes import slots
+    return slots.update_slots(*_with_log(spark, path, "parking_slots")).result
+
+
+def set_slot_status(spark, path):
+    from lotwise.changes import slots
+    return slots.set_slot_status(*_with_log(spark, path, "parking_slots")).result
+
+
+def provision_slot_layout(spark, path):
+    from lotwise.changes import slots
+    t = _tables(spark, path, "parking_slots")
+    return slots.provision_slot_layout(spark, t["parking_slots"])
+
+
+def open_shifts(spark, path):
+    from lotwise.changes import shifts as shift_changes
+    return shift_changes.open_shifts(*_with_log(spark, path, "shifts")).result
+
+
+def close_shifts(spark, path):
+    from lotwise.changes import shifts as shift_changes
+    t, log = _with_log(spark, path, "shifts", "payments", "parking_tickets")
+    return shift_changes.close_shifts(t, log).result
+
+
+def apply_check_ins(spark, path):
+    from lotwise.changes import stays
+    t, log = _with_log(spark, path, "parking_slots", "vehicles", "parking_tickets", "drivers")
+    return stays.check_in(t, log).result
+
+
+def apply_check_outs(spark, path):
+    from lotwise.changes import stays
+    t, log = _with_log(spark, path, "parking_tickets", "parking_slots", "payments")
+    return stays.check_out(t, log).result
+
+
+def upsert_vehicles(spark, path):
+    from lotwise.changes import stays
+    return stays.upsert_vehicles(*_with_log(spark, path, "vehicles"))
+
+
+def append_drivers(spark, path):
+    from lotwise.changes import stays
+    return stays.append_drivers(*_with_log(spark, path))
+
+
+def append_audit_entries(spark, path):
+    from lotwise.changes import audit as audit_changes
+    _, log = _with_log(spark, path)
+    return audit_changes.append_audit_entries(log)
+
+
+def replay_slot_commands(spark, path):
+    from lotwise.changes import replay
+    t, log = _with_log(spark, path, "parking_slots", "parking_tickets")
+    out = replay.replay_slot_commands(t, log).result
+    return out.select("command_id", "kind", "slot_id", "accepted", "slot_status_after")
+
+
+def ingest_command_log(spark, path):
+    from lotwise.sources import commands as command_source
+    _, log = _with_log(spark, path)
+    return command_source.ingest(log).select(
+        "command_id", "kind", "ts", "actor_id", "first_received_at", "deliveries", "late",
+        "body_ok", "fields")

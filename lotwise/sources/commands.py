@@ -72,14 +72,14 @@ def present(name: str) -> Column:
 
 def number(name: str, type_: str = "decimal(18,2)") -> Column:
     """Numeric field: a number or numeric string; null when missing or not a number."""
-    return F.try_cast(F.trim(text(name)), type_)
+    return F.trim(text(name)).try_cast(type_)
 
 
 def ident(name: str) -> Column:
     """An id field as bigint; '27', 27 and 27.0 all give 27."""
     v = F.trim(text(name))
-    whole = F.try_cast(v, "bigint")
-    dec = F.try_cast(v, "decimal(38,6)")
+    whole = v.try_cast("bigint")
+    dec = v.try_cast("decimal(38,6)")
     return F.coalesce(whole, F.when(dec == F.floor(dec), dec.cast("bigint")))
 
 
