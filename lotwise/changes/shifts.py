@@ -10,7 +10,10 @@ commands of one day.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ from lotwise.sources.schemas import MONEY, TOTAL
 
 Tables = dict[str, DataFrame]
 
+# The grouped pandas functions below travel to Python workers by value, so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _open_rows(log: DataFrame) -> DataFrame:
     c = commands(log, "open_shift")

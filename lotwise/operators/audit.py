@@ -190,3 +190,8 @@ SELECT CAST(count(*) FILTER (WHERE NOT (created_at < TIMESTAMP '{cutoff}')
        CAST(count(*) FILTER (WHERE created_at < TIMESTAMP '{cutoff}') AS BIGINT) AS removed_rows
 FROM audit_logs
 """
+
+AUDIT_COUNTS_SQL = """
+SELECT CAST(created_at AS DATE) AS date, action, CAST(count(*) AS BIGINT) AS actions
+FROM audit_logs GROUP BY 1, 2
+"""

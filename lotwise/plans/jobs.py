@@ -417,3 +417,34 @@ def ingest_command_log(spark, path):
     return command_source.ingest(log).select(
         "command_id", "kind", "ts", "actor_id", "first_received_at", "deliveries", "late",
         "body_ok", "fields")
+
+
+# Streams, replayed from the stored logs in arrival order.
+
+def stream_slot_commands(spark, path):
+    from lotwise.streaming import slots as slot_stream
+    t, log = _with_log(spark, path, "parking_slots", "parking_tickets")
+    state = slot_stream.stream_slot_commands(spark, log, t["parking_slots"],
+                                             t["parking_tickets"])
+    return state.results().select("command_id", "kind", "slot_id", "accepted",
+                                  "slot_status_after")
+
+
+def live_dashboard(spark, path):
+    from lotwise.streaming import slots as slot_stream
+    t, log = _with_log(spark, path, "parking_slots", "parking_tickets", "payments")
+    state = slot_stream.stream_slot_commands(spark, log, t["parking_slots"],
+                                             t["parking_tickets"])
+    return slot_stream.live_dashboard(spark, state, t["parking_slots"], t["parking_tickets"],
+                                      t["payments"])
+
+
+def stream_rate_limit_breaches(spark, path):
+    from lotwise.streaming import counts
+    use_utc(spark)
+    return counts.stream_rate_limit_breaches(spark, read_api_requests(spark, path))
+
+
+def stream_audit_counts(spark, path):
+    from lotwise.streaming import counts
+    return counts.stream_audit_counts(spark, _tables(spark, path, "audit_logs")["audit_logs"])
