@@ -448,3 +448,42 @@ def stream_rate_limit_breaches(spark, path):
 def stream_audit_counts(spark, path):
     from lotwise.streaming import counts
     return counts.stream_audit_counts(spark, _tables(spark, path, "audit_logs")["audit_logs"])
+
+
+def predict_stay_hours(spark, path):
+    t = _tables(spark, path, "parking_tickets", "parking_slots")
+    return analytics.predict_stay_hours(t)
+
+
+# Exports, written to a fresh folder under the shared checkpoint folder.
+
+def export_report_csv(spark, path):
+    from lotwise.session import new_run_dir
+    from lotwise.sources import sinks
+    t = _tables(spark, path, "parking_tickets", "payments", "users")
+    return sinks.export_reports(t, REPORT_START, REPORT_END, new_run_dir(spark, "reports"))
+
+
+def export_table_csv(spark, path):
+    from lotwise.session import new_run_dir
+    from lotwise.sources import sinks
+    return sinks.export_tables(_tables(spark, path), new_run_dir(spark, "tables"))
+
+
+def _json_export(spark, df):
+    from lotwise.session import new_run_dir
+    from lotwise.sources import sinks
+    out = new_run_dir(spark, "json") + "/export"
+    sinks.write_json_lines(df, out)
+    return spark.read.schema(df.schema).json(out)
+
+
+def export_tickets_json(spark, path):
+    t = _tables(spark, path, "parking_tickets", "parking_slots", "vehicles", "drivers", "users")
+    return _json_export(spark, views.export_tickets(t, EXPORT_START, EXPORT_END))
+
+
+def export_payments_json(spark, path):
+    t = _tables(spark, path, "payments", "parking_tickets", "parking_slots", "vehicles",
+                "drivers", "users")
+    return _json_export(spark, views.export_payments(t, EXPORT_START, EXPORT_END))
