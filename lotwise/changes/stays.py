@@ -72,6 +72,54 @@ def append_drivers(t: Tables, log: DataFrame) -> DataFrame:
     return drivers_from(commands(log, "check_in").where(F.col("body_ok")))
 
 
+def new_ticket_rows(acc: DataFrame) -> DataFrame:
+    """Pending tickets of accepted check-ins: id = command id, checked in at ts by the actor."""
+    return acc.select(
+        F.col("command_id").alias("id"),
+        F.concat(F.lit("TKT"), epoch_millis("ts").cast("string"), F.lit("-"),
+                 F.col("command_id").cast("string")).alias("ticket_number"),
+        "slot_id", "vehicle_id", F.col("command_id").alias("driver_id"),
+        F.col("actor_id").alias("cashier_id"), F.col("ts").alias("check_in_time"),
+        F.lit(None).cast("timestamp_ntz").alias("check_out_time"),
+        F.lit(None).cast("double").alias("duration_hours"),
+        F.lit(None).cast(MONEY).alias("total_amount"), F.lit("pending").alias("payment_status"),
+        F.lit("cash").alias("payment_method"), F.lit(None).cast("string").alias("notes"),
+        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
+
+
+def close_tickets(tickets: DataFrame, exits: DataFrame) -> DataFrame:
+    """Tickets with accepted exits applied: exit time, duration, amount and 'paid'.
+
+    ``exits`` has ticket_id, check_out_time, duration_hours, total_amount.
+    """
+    closed = exits.select(F.col("ticket_id").alias("id"), F.col("check_out_time").alias("_out"),
+                          F.col("duration_hours").alias("_dur"),
+                          F.col("total_amount").alias("_amt"))
+    hit = F.col("_out").isNotNull()
+    return (tickets.join(closed, "id", "left")
+            .withColumn("check_out_time", F.coalesce("_out", "check_out_time"))
+            .withColumn("duration_hours", F.when(hit, F.col("_dur"))
+                        .otherwise(F.col("duration_hours")))
+            .withColumn("total_amount", F.when(hit, F.col("_amt").cast(MONEY))
+                        .otherwise(F.col("total_amount")))
+            .withColumn("payment_status", F.when(hit, F.lit("paid"))
+                        .otherwise(F.col("payment_status")))
+            .drop("_out", "_dur", "_amt"))
+
+
+def payment_rows(exits: DataFrame) -> DataFrame:
+    """One payment per accepted exit; ``exits`` carries the command's fields and actor."""
+    return exits.select(
+        F.col("command_id").alias("id"), "ticket_id",
+        F.col("total_amount").cast(MONEY).alias("amount"),
+        text("payment_method").alias("payment_method"),
+        text("reference_number").alias("reference_number"),
+        F.col("actor_id").alias("cashier_id"), F.col("check_out_time").alias("payment_date"),
+        F.concat(F.lit("RCP"), epoch_millis("check_out_time").cast("string"), F.lit("-"),
+                 F.col("command_id").cast("string")).alias("receipt_number"),
+        text("notes").alias("notes"), F.col("check_out_time").alias("created_at"))
+
+
 def check_in(t: Tables, log: DataFrame) -> ChangeSet:
     """Open stays: the earliest valid command per vacant slot takes it.
 
@@ -100,17 +148,7 @@ def check_in(t: Tables, log: DataFrame) -> ChangeSet:
     vehicles = upsert_from(t["vehicles"], acc)
     plate_ids = vehicles.select("license_plate", F.col("id").alias("vehicle_id"))
     acc = acc.join(plate_ids, "license_plate", "left")
-    tickets = acc.select(
-        F.col("command_id").alias("id"),
-        F.concat(F.lit("TKT"), epoch_millis("ts").cast("string"), F.lit("-"),
-                 F.col("command_id").cast("string")).alias("ticket_number"),
-        "slot_id", "vehicle_id", F.col("command_id").alias("driver_id"),
-        F.col("actor_id").alias("cashier_id"), F.col("ts").alias("check_in_time"),
-        F.lit(None).cast("timestamp_ntz").alias("check_out_time"),
-        F.lit(None).cast("double").alias("duration_hours"),
-        F.lit(None).cast(MONEY).alias("total_amount"), F.lit("pending").alias("payment_status"),
-        F.lit("cash").alias("payment_method"), F.lit(None).cast("string").alias("notes"),
-        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
+    tickets = new_ticket_rows(acc)
     taken = acc.select(F.col("slot_id").alias("id"), F.col("ts").alias("_ts"))
     slots_next = (t["parking_slots"].join(taken, "id", "left")
                   .withColumn("status", F.when(F.col("_ts").isNotNull(), F.lit("occupied"))
@@ -169,25 +207,11 @@ def check_out(t: Tables, log: DataFrame, allow_repeat: bool = False) -> ChangeSe
                         F.col("_amount").alias("total_amount"),
                         F.when(a, F.col("command_id")).alias("payment_id"))
     acc = result.where("accepted")
-    closed = acc.select(F.col("ticket_id").alias("id"), F.col("ts").alias("_out"),
-                        F.col("_hours").alias("_dur"), F.col("_amount").alias("_amt"))
-    tickets_next = (t["parking_tickets"].join(closed, "id", "left")
-                    .withColumn("check_out_time", F.coalesce("_out", "check_out_time"))
-                    .withColumn("duration_hours", F.when(F.col("_out").isNotNull(), F.col("_dur"))
-                                .otherwise(F.col("duration_hours")))
-                    .withColumn("total_amount", F.when(F.col("_out").isNotNull(),
-                                                       F.col("_amt").cast(MONEY))
-                                .otherwise(F.col("total_amount")))
-                    .withColumn("payment_status", F.when(F.col("_out").isNotNull(), F.lit("paid"))
-                                .otherwise(F.col("payment_status")))
-                    .drop("_out", "_dur", "_amt"))
-    payments = acc.select(
-        F.col("command_id").alias("id"), "ticket_id", F.col("_amount").cast(MONEY).alias("amount"),
-        "payment_method", text("reference_number").alias("reference_number"),
-        F.col("actor_id").alias("cashier_id"), F.col("ts").alias("payment_date"),
-        F.concat(F.lit("RCP"), epoch_millis("ts").cast("string"), F.lit("-"),
-                 F.col("command_id").cast("string")).alias("receipt_number"),
-        text("notes").alias("notes"), F.col("ts").alias("created_at"))
+    exits = acc.select("command_id", "ticket_id", "actor_id", "fields",
+                       F.col("ts").alias("check_out_time"), F.col("_hours").alias("duration_hours"),
+                       F.col("_amount").alias("total_amount"))
+    tickets_next = close_tickets(t["parking_tickets"], exits)
+    payments = payment_rows(exits)
     freed = acc.groupBy(F.col("slot_id").alias("id")).agg(F.max("ts").alias("_ts"))
     slots_next = (t["parking_slots"].join(freed, "id", "left")
                   .withColumn("status", F.when(F.col("_ts").isNotNull(), F.lit("vacant"))

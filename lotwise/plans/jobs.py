@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.operators import (analytics, audit, billing, documents, quality, reports, search,
                                shifts, views)
 from lotwise.session import use_utc
+from lotwise.sources.schemas import TABLES
 from lotwise.sources.tables import load_report, load_tables, read_api_requests
 
 # Parameters of the standard runs.
@@ -487,3 +488,14 @@ def export_payments_json(spark, path):
     t = _tables(spark, path, "payments", "parking_tickets", "parking_slots", "vehicles",
                 "drivers", "users")
     return _json_export(spark, views.export_payments(t, EXPORT_START, EXPORT_END))
+
+
+# The first day of the command log, applied as one batch.
+COMMAND_DAY = "2024-04-01"
+
+
+def apply_command_batch(spark, path):
+    from lotwise.plans import batch
+    from lotwise.session import new_run_dir
+    t, log = _with_log(spark, path, *TABLES)
+    return batch.apply_command_batch(spark, t, log, COMMAND_DAY, new_run_dir(spark, "snapshot"))
