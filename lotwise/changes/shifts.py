@@ -4,7 +4,7 @@ A close takes the actor's latest-opened shift that is still open on the
 command's own date and was opened at or before it. Closes and opens of one
 cashier and day depend on each other in time order (a second close takes the
 next shift still open), so they are matched by a small fold per
-(cashier, day) group; a group is bounded by one cashier's shifts and
+(cashier, day) group in a grouped Arrow task; a group is bounded by one cashier's shifts and
 commands of one day.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from lotwise.sources.schemas import MONEY, TOTAL
 
 Tables = dict[str, DataFrame]
 
-# The grouped pandas functions below travel to Python workers by value, so
+# The grouped Arrow functions below travel to Python workers by value, so
 # executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -61,26 +61,29 @@ def open_shifts(t: Tables, log: DataFrame) -> ChangeSet:
 
 
 _MATCH_SCHEMA = "command_id long, shift_id long"
+_MATCH_ARROW = pa.schema([("command_id", pa.int64()), ("shift_id", pa.int64())])
 
 
-def _match_closes(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one cashier-day in time order: opens push a shift, closes take the latest open one."""
-    pdf = pdf.sort_values(["ts", "order", "command_id"], kind="mergesort")
+def _match_closes(table: pa.Table) -> pa.Table:
+    """Fold one cashier-day in time order: opens push a shift, closes take the latest open one.
+
+    The latest open time wins, then the higher shift id.
+    """
+    rows = sorted(table.to_pylist(), key=lambda r: (r["ts"], r["order"], r["command_id"] or 0))
     open_now: list[tuple] = []
-    out = []
-    for row in pdf.itertuples(index=False):
-        if row.event == "shift":
-            open_now.append((row.open_time, row.shift_id))
-        else:
-            ready = [s for s in open_now if s[0] <= row.ts]
-            if ready:
-                best = max(ready)
-                open_now.remove(best)
-                out.append((row.command_id, best[1]))
-            else:
-                out.append((row.command_id, None))
-    return pd.DataFrame(out, columns=["command_id", "shift_id"]).astype(
-        {"command_id": "int64", "shift_id": "Int64"})
+    commands, shifts = [], []
+    for row in rows:
+        if row["event"] == "shift":
+            open_now.append((row["open_time"], row["shift_id"]))
+            continue
+        ready = [s for s in open_now if s[0] <= row["ts"]]
+        best = max(ready) if ready else None
+        if best is not None:
+            open_now.remove(best)
+        commands.append(row["command_id"])
+        shifts.append(best[1] if best else None)
+    return pa.table([pa.array(commands, pa.int64()), pa.array(shifts, pa.int64())],
+                    schema=_MATCH_ARROW)
 
 
 def close_shifts(t: Tables, log: DataFrame) -> ChangeSet:
@@ -112,7 +115,7 @@ def close_shifts(t: Tables, log: DataFrame) -> ChangeSet:
                                         "command_id", F.lit(None).cast("bigint").alias("shift_id"),
                                         F.lit(None).cast("timestamp_ntz").alias("open_time"),
                                         F.lit("close").alias("event"))))
-    matched = events.groupBy("cashier_id", "day").applyInPandas(_match_closes, _MATCH_SCHEMA)
+    matched = events.groupBy("cashier_id", "day").applyInArrow(_match_closes, _MATCH_SCHEMA)
     c = closes.join(matched, "command_id", "left")
     reason = F.coalesce(F.col("_early"),
                         F.when(F.col("shift_id").isNull(), F.lit("no open shift")))
