@@ -8,7 +8,7 @@ runtime sizes (and splits a popular vehicle's partition when it is skewed).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.billing import billed_hours, duration_hours, fee, ntz
@@ -85,6 +85,24 @@ def ticket_detail_rows(t: Tables) -> DataFrame:
     return ticket_details(t).select(*DETAIL_COLUMNS)
 
 
+def recent_tickets(t: Tables, k: int = 10) -> DataFrame:
+    """Per cashier, the ``k`` latest tickets they checked in, with slot and plate.
+
+    The rank filter lets Spark keep each cashier's top ``k`` inside every task
+    before the shuffle, so the busiest account moves only ``k`` rows per task.
+    """
+    w = Window.partitionBy("cashier_id").orderBy(F.desc("check_in_time"), F.desc("id"))
+    top = (t["parking_tickets"]
+           .select("id", "ticket_number", "slot_id", "vehicle_id", "cashier_id", "check_in_time",
+                   "payment_status", "total_amount")
+           .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+    return (top.join(_slots(t, "slot_number", "slot_name"), "slot_id", "left")
+               .join(_vehicles(t, "license_plate"), "vehicle_id", "left")
+               .select("cashier_id", "rank", "id", "ticket_number", "check_in_time",
+                       "payment_status", "total_amount", "slot_number", "slot_name",
+                       "license_plate"))
+
+
 def pending_payments(t: Tables) -> DataFrame:
     """Pending tickets of every cashier, oldest first, with their slot number."""
     tk = t["parking_tickets"].where(F.col("payment_status") == "pending")
@@ -292,3 +310,14 @@ SELECT id, ticket_number, slot_id, check_in_time, check_out_time, total_amount
 FROM parking_tickets t
 WHERE payment_status = 'paid' AND NOT EXISTS (SELECT 1 FROM payments p WHERE p.ticket_id = t.id)
 """
+
+RECENT_TICKETS_SQL = """
+SELECT r.cashier_id, CAST(r.rank AS INTEGER) AS rank, r.id, r.ticket_number, r.check_in_time,
+       r.payment_status, r.total_amount, s.slot_number, s.slot_name, v.license_plate
+FROM (SELECT *, row_number() OVER (PARTITION BY cashier_id
+                                   ORDER BY check_in_time DESC, id DESC) AS rank
+      FROM parking_tickets) r
+LEFT JOIN parking_slots s ON s.id = r.slot_id
+LEFT JOIN vehicles v ON v.id = r.vehicle_id
+WHERE r.rank <= {k}
+"""

@@ -133,6 +133,11 @@ def ticket_details(spark, path):
     return views.ticket_detail_rows(t)
 
 
+def recent_tickets(spark, path):
+    t = _tables(spark, path, "parking_tickets", "parking_slots", "vehicles")
+    return views.recent_tickets(t, 10)
+
+
 def pending_payments(spark, path):
     return views.pending_payments(_tables(spark, path, "parking_tickets", "parking_slots"))
 
@@ -158,8 +163,12 @@ def quote_tickets(spark, path):
 
 
 def recover_payments(spark, path):
+    from lotwise.session import new_run_dir
     t = _tables(spark, path, "parking_tickets", "payments", "parking_slots")
-    return billing.recover_payments(t, CLOSE_OF_HISTORY, RECOVERY_USER)
+    recovered = billing.recover_payments(t, CLOSE_OF_HISTORY, RECOVERY_USER)
+    payments = t["payments"].unionByName(billing.as_payment_rows(recovered, CLOSE_OF_HISTORY))
+    payments.write.mode("overwrite").parquet(new_run_dir(spark, "payments") + "/payments.parquet")
+    return recovered
 
 
 def payment_mismatches(spark, path):
@@ -226,8 +235,10 @@ def audit_password_exposure(spark, path):
 
 
 def purge_audit_logs(spark, path):
-    _, counts = audit.purge_audit(_tables(spark, path, "audit_logs"), CLOSE_OF_HISTORY,
-                                  RETENTION_DAYS)
+    from lotwise.session import new_run_dir
+    kept, counts = audit.purge_audit(_tables(spark, path, "audit_logs"), CLOSE_OF_HISTORY,
+                                     RETENTION_DAYS)
+    kept.write.mode("overwrite").parquet(new_run_dir(spark, "audit") + "/audit_logs.parquet")
     return counts
 
 
@@ -262,7 +273,11 @@ def overlapping_stays(spark, path):
 
 
 def load_parking_tables(spark, path):
-    return load_report(_tables(spark, path))
+    from lotwise.session import new_run_dir
+    from lotwise.sources.tables import write_snapshot
+    t = _tables(spark, path)
+    write_snapshot(t, new_run_dir(spark, "typed"))
+    return load_report(t)
 
 
 def hourly_occupancy(spark, path):
@@ -308,20 +323,48 @@ def format_report(spark, path):
 
 
 def print_ticket_slips(spark, path):
+    from pyspark.sql import functions as F
+
+    from lotwise.session import new_run_dir
+    from lotwise.sources.sinks import write_text_files
     t = _tables(spark, path, "parking_tickets", "parking_slots", "vehicles", "drivers")
-    return documents.print_ticket_slips(t, CLOSE_OF_HISTORY)
+    slips = documents.print_ticket_slips(t, CLOSE_OF_HISTORY)
+    named = slips.withColumn("file_name", F.concat(F.lit("Slip_"), F.col("ticket_id")
+                                                   .cast("string"), F.lit(".txt")))
+    write_text_files(named, "file_name", "slip_text", new_run_dir(spark, "slips")) \
+        .write.format("noop").mode("overwrite").save()
+    return slips
 
 
 def issue_receipts(spark, path):
     t = _tables(spark, path, "parking_tickets", "payments", "parking_slots", "vehicles",
                 "drivers", "users")
-    receipts, _ = documents.issue_receipts(t, CLOSE_OF_HISTORY, RECOVERY_USER)
+    from lotwise.session import new_run_dir
+    from lotwise.sources.sinks import write_text_files
+    receipts, payments = documents.issue_receipts(t, CLOSE_OF_HISTORY, RECOVERY_USER)
+    run = new_run_dir(spark, "receipts")
+    payments.write.mode("overwrite").parquet(f"{run}/payments.parquet")
+    write_text_files(receipts, "file_name", "receipt_text", f"{run}/receipts") \
+        .write.format("noop").mode("overwrite").save()
     return receipts
 
 
 # Bulk changes from the command log. Each returns its per-command result; the
 # changed tables are written by the batch job in lotwise.plans.batch.
 
+def _written(spark, change, label):
+    """Write a change's tables, audit rows and rejects to a fresh folder; return its result."""
+    from lotwise.session import new_run_dir
+    run = new_run_dir(spark, label)
+    for name, df in change.tables.items():
+        df.write.mode("overwrite").parquet(f"{run}/{name}.parquet")
+    if change.audit is not None:
+        change.audit.write.mode("overwrite").parquet(f"{run}/audit_rows.parquet")
+    if change.rejects is not None:
+        change.rejects.write.mode("overwrite").parquet(f"{run}/rejects.parquet")
+    return change.result
+
+
 def _with_log(spark, path, *names):
     from lotwise.sources.tables import read_command_log
     t = _tables(spark, path, *names)
@@ -330,34 +373,34 @@ def _with_log(spark, path, *names):
 
 def add_users(spark, path):
     from lotwise.changes import users
-    return users.add_users(*_with_log(spark, path, "users")).result
+    return _written(spark, users.add_users(*_with_log(spark, path, "users")), "add_users")
 
 
 def update_users(spark, path):
     from lotwise.changes import users
-    return users.update_users(*_with_log(spark, path, "users")).result
+    return _written(spark, users.update_users(*_with_log(spark, path, "users")), "update_users")
 
 
 def delete_users(spark, path):
     from lotwise.changes import users
     t, log = _with_log(spark, path, "users", "parking_tickets", "payments", "shifts",
                        "audit_logs")
-    return users.delete_users(t, log).result
+    return _written(spark, users.delete_users(t, log), "delete_users")
 
 
 def add_slots(spark, path):
     from lotwise.changes import slots
-    return slots.add_slots(*_with_log(spark, path, "parking_slots")).result
+    return _written(spark, slots.add_slots(*_with_log(spark, path, "parking_slots")), "add_slots")
 
 
 def update_slots(spark, path):
     from lotwise.changes import slots
-    return slots.update_slots(*_with_log(spark, path, "parking_slots")).result
+    return _written(spark, slots.update_slots(*_with_log(spark, path, "parking_slots")), "update_slots")
 
 
 def set_slot_status(spark, path):
     from lotwise.changes import slots
-    return slots.set_slot_status(*_with_log(spark, path, "parking_slots")).result
+    return _written(spark, slots.set_slot_status(*_with_log(spark, path, "parking_slots")), "set_slot_status")
 
 
 def provision_slot_layout(spark, path):
@@ -368,25 +411,25 @@ def provision_slot_layout(spark, path):
 
 def open_shifts(spark, path):
     from lotwise.changes import shifts as shift_changes
-    return shift_changes.open_shifts(*_with_log(spark, path, "shifts")).result
+    return _written(spark, shift_changes.open_shifts(*_with_log(spark, path, "shifts")), "open_shifts")
 
 
 def close_shifts(spark, path):
     from lotwise.changes import shifts as shift_changes
     t, log = _with_log(spark, path, "shifts", "payments", "parking_tickets")
-    return shift_changes.close_shifts(t, log).result
+    return _written(spark, shift_changes.close_shifts(t, log), "close_shifts")
 
 
 def apply_check_ins(spark, path):
     from lotwise.changes import stays
     t, log = _with_log(spark, path, "parking_slots", "vehicles", "parking_tickets", "drivers")
-    return stays.check_in(t, log).result
+    return _written(spark, stays.check_in(t, log), "check_ins")
 
 
 def apply_check_outs(spark, path):
     from lotwise.changes import stays
     t, log = _with_log(spark, path, "parking_tickets", "parking_slots", "payments")
-    return stays.check_out(t, log).result
+    return _written(spark, stays.check_out(t, log), "check_outs")
 
 
 def upsert_vehicles(spark, path):
@@ -413,9 +456,12 @@ def replay_slot_commands(spark, path):
 
 
 def ingest_command_log(spark, path):
+    from lotwise.session import new_run_dir
     from lotwise.sources import commands as command_source
     _, log = _with_log(spark, path)
-    return command_source.ingest(log).select(
+    ingested = command_source.ingest(log)
+    command_source.write_ingested(ingested, new_run_dir(spark, "commands"))
+    return ingested.select(
         "command_id", "kind", "ts", "actor_id", "first_received_at", "deliveries", "late",
         "body_ok", "fields")
 

@@ -101,3 +101,13 @@ def rejected_first(*checks: tuple[Column, str]) -> Column:
     for cond, reason in checks:
         expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
     return expr
+
+
+def write_ingested(ingested: DataFrame, folder: str) -> None:
+    """Typed commands partitioned by kind; unparsable bodies quarantined with their raw text."""
+    folder = folder.rstrip("/")
+    (ingested.where(F.col("body_ok")).drop("body")
+     .write.mode("overwrite").partitionBy("kind").parquet(f"{folder}/commands"))
+    (ingested.where(~F.col("body_ok"))
+     .select("command_id", "kind", "ts", "actor_id", "first_received_at", "deliveries", "body")
+     .write.mode("overwrite").parquet(f"{folder}/_quarantine"))

@@ -86,3 +86,19 @@ def split_required(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows with every required value, and the quarantined rest."""
     bad = missing_required(name)
     return df.where(~bad), df.where(bad)
+
+
+def write_snapshot(tables: dict[str, DataFrame], folder: str, quarantine: bool = True) -> None:
+    """Write each table as ``folder/<name>.parquet``.
+
+    With ``quarantine``, rows missing a required value go to
+    ``folder/_quarantine/<name>.parquet`` instead of the table.
+    """
+    folder = folder.rstrip("/")
+    for name, df in tables.items():
+        if quarantine and name in schemas.REQUIRED:
+            good, bad = split_required(name, df)
+            bad.write.mode("overwrite").parquet(f"{folder}/_quarantine/{name}.parquet")
+        else:
+            good = df
+        good.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
