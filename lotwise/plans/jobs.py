@@ -339,12 +339,19 @@ def print_ticket_slips(spark, path):
 def issue_receipts(spark, path):
     t = _tables(spark, path, "parking_tickets", "payments", "parking_slots", "vehicles",
                 "drivers", "users")
+    from pyspark.sql import functions as F
+
     from lotwise.session import new_run_dir
     from lotwise.sources.sinks import write_text_files
     receipts, payments = documents.issue_receipts(t, CLOSE_OF_HISTORY, RECOVERY_USER)
     run = new_run_dir(spark, "receipts")
     payments.write.mode("overwrite").parquet(f"{run}/payments.parquet")
-    write_text_files(receipts, "file_name", "receipt_text", f"{run}/receipts") \
+    # Receipt numbers can repeat or be missing, so each ticket gets its own sub-folder.
+    stored = receipts.withColumn("path", F.concat_ws(
+        "/", F.concat(F.lit("ticket="), F.col("ticket_id").cast("string")),
+        F.coalesce("file_name", F.concat(F.lit("Receipt_ticket_"),
+                                         F.col("ticket_id").cast("string"), F.lit(".txt")))))
+    write_text_files(stored, "path", "receipt_text", f"{run}/receipts") \
         .write.format("noop").mode("overwrite").save()
     return receipts
 
