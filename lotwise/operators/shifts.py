@@ -122,6 +122,39 @@ def reconcile_shifts(t: Tables) -> DataFrame:
          .alias("outcome"))
 
 
+def overnight_shifts(t: Tables, as_of) -> DataFrame:
+    """Shifts still open after their own date, which the closing page can never find.
+
+    One row per such shift with its cashier, opening float, whole days it has
+    been open at ``as_of`` and the payments dated after its date on the
+    cashier's tickets that no shift will count.
+    """
+    today = day_of(as_of)
+    stale = (t["shifts"].where((F.col("status") == "open") & (F.col("shift_date") < F.lit(today)))
+             .select(F.col("id").alias("shift_id"), "cashier_id", "shift_date", "opening_amount"))
+    later = (collections_by_payment_day(t)
+             .withColumnRenamed("shift_date", "paid_day")
+             .where(F.col("paid_day") <= F.lit(today)))
+    missed = (stale.join(later, "cashier_id")
+              .where(F.col("paid_day") > F.col("shift_date"))
+              .groupBy("shift_id").agg(F.sum("total_collected").cast(TOTAL).alias("uncounted")))
+    return (stale.join(missed, "shift_id", "left")
+            .select("shift_id", "cashier_id", "shift_date", "opening_amount",
+                    F.datediff(F.lit(today), F.col("shift_date")).cast("bigint")
+                    .alias("days_open"),
+                    F.coalesce("uncounted", _zero()).alias("uncounted")))
+
+
+def cashier_variance_trend(t: Tables) -> DataFrame:
+    """Per cashier and ISO week of closed shifts: shifts, summed stored variance, short closes."""
+    closed = t["shifts"].where(F.col("status") == "closed")
+    week = F.date_trunc("week", F.col("shift_date").cast("timestamp_ntz")).cast("date")
+    return (closed.groupBy("cashier_id", week.alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("closed_shifts"),
+                 F.coalesce(F.sum("variance"), F.lit(0)).cast(TOTAL).alias("total_variance"),
+                 F.count_if(F.col("variance") < 0).alias("short_closes")))
+
+
 CURRENT_SHIFTS_SQL = """
 SELECT cashier_id, id AS shift_id, open_time, opening_amount FROM (
   SELECT *, row_number() OVER (PARTITION BY cashier_id ORDER BY open_time DESC, id DESC) AS rn
@@ -170,3 +203,23 @@ SELECT shift_id, cashier_id, shift_date, CAST(closing AS DECIMAL(18,2)) AS closi
             ELSE 'balanced' END AS outcome
 FROM r
 """
+
+OVERNIGHT_SHIFTS_SQL = """
+WITH byp AS (
+  SELECT t.cashier_id, CAST(p.payment_date AS DATE) AS d, sum(p.amount) AS s
+  FROM payments p JOIN parking_tickets t ON t.id = p.ticket_id GROUP BY 1, 2)
+SELECT sh.id AS shift_id, sh.cashier_id, sh.shift_date, sh.opening_amount,
+       CAST(DATE '{day}' - sh.shift_date AS BIGINT) AS days_open,
+       CAST(coalesce((SELECT sum(s) FROM byp WHERE byp.cashier_id = sh.cashier_id
+                      AND byp.d > sh.shift_date AND byp.d <= DATE '{day}'), 0)
+            AS DECIMAL(18,2)) AS uncounted
+FROM shifts sh WHERE sh.status = 'open' AND sh.shift_date < DATE '{day}'
+"""
+
+CASHIER_VARIANCE_TREND_SQL = """
+SELECT cashier_id, CAST(date_trunc('week', shift_date) AS DATE) AS week_start,
+       CAST(count(*) AS BIGINT) AS closed_shifts,
+       CAST(coalesce(sum(variance), 0) AS DECIMAL(18,2)) AS total_variance,
+       CAST(count(*) FILTER (WHERE variance < 0) AS BIGINT) AS short_closes
+FROM shifts WHERE status = 'closed' GROUP BY 1, 2
+"""

@@ -552,3 +552,19 @@ def apply_command_batch(spark, path):
     from lotwise.session import new_run_dir
     t, log = _with_log(spark, path, *TABLES)
     return batch.apply_command_batch(spark, t, log, COMMAND_DAY, new_run_dir(spark, "snapshot"))
+
+
+# Further operational queries.
+
+def overnight_shifts(spark, path):
+    t = _tables(spark, path, "shifts", "payments", "parking_tickets")
+    return shifts.overnight_shifts(t, END_OF_DAY)
+
+
+def cashier_variance_trend(spark, path):
+    return shifts.cashier_variance_trend(_tables(spark, path, "shifts"))
+
+
+def slot_turnover(spark, path):
+    t = _tables(spark, path, "parking_tickets", "parking_slots")
+    return analytics.slot_turnover(t, PERIOD_START, PERIOD_END)

@@ -184,3 +184,15 @@ def test_overlapping_stays_on_odd_rows(spark):
     t["parking_tickets"] = t["parking_tickets"].unionByName(extra)
     got = [tuple(r) for r in quality.overlapping_stays(t).collect()]
     assert got == [(1, 1, 7, 30.0)]
+
+
+def test_slot_turnover_adds_up_to_slot_utilization(spark, sf01):
+    t = load_tables(spark, sf01, ["parking_tickets", "parking_slots", "payments"])
+    days = analytics.slot_turnover(t, "2024-01-01", "2024-04-01")
+    per_slot = {r.slot_id: (r.stays, r.hours) for r in days.groupBy("slot_id").agg(
+        F.sum("stays").alias("stays"), F.sum("occupied_hours").alias("hours")).collect()}
+    for r in analytics.slot_utilization(t, "2024-01-01", "2024-04-01").collect():
+        stays, hours = per_slot.get(r.slot_id, (0, 0.0))
+        assert stays == r.stays
+        assert hours == pytest.approx(r.occupied_hours, abs=1e-6)
+    assert days.where("idle_hours < 0 or occupied_hours > 24.000001").count() == 0
