@@ -7,7 +7,6 @@ books revenue on the payment date, and takings go to the check-in cashier.
 
 from __future__ import annotations
 
-import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -110,22 +109,25 @@ def revenue_on(t: Tables, day=None) -> DataFrame:
     return known.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL).alias("total_revenue"))
 
 
-def _one_row(*frames: DataFrame) -> DataFrame:
-    """Combine single-row aggregates side by side on a constant key."""
-    keyed = [f.withColumn("_one", F.lit(1)) for f in frames]
-    return reduce(lambda a, b: a.join(b, "_one"), keyed).drop("_one")
+def _scalars(frame: DataFrame) -> list:
+    """Each column of a one-row aggregate as a scalar subquery (merged into one by Spark)."""
+    return [frame.select(c).scalar().alias(c) for c in frame.columns]
 
 
 def dashboard_stats(t: Tables, today) -> DataFrame:
-    """Slots by status, today's tickets by status and today's revenue by payment date."""
+    """Slots by status, today's tickets by status and today's revenue by payment date.
+
+    Three one-row aggregates (slots, today's tickets, today's revenue) read as
+    scalar subqueries; Spark merges the subqueries over one table into one
+    aggregation.
+    """
     tickets = (t["parking_tickets"].where(on_day("check_in_time", today))
                .agg(F.count(F.lit(1)).alias("today_tickets"),
                     F.count_if(F.col("payment_status") == "paid").alias("today_paid"),
                     F.count_if(F.col("payment_status") == "pending").alias("today_pending")))
     revenue = revenue_on(t, today).withColumnRenamed("total_revenue", "today_revenue")
-    return _one_row(slot_status_counts(t["parking_slots"]), tickets, revenue).select(
-        "vacant_slots", "occupied_slots", "reserved_slots", "out_of_service_slots",
-        "today_tickets", "today_paid", "today_pending", "today_revenue")
+    slots = slot_status_counts(t["parking_slots"])
+    return slots.select(*slots.columns, *_scalars(tickets), *_scalars(revenue))
 
 
 def cashier_dashboard(t: Tables, recent_cap: int = 10) -> DataFrame:
@@ -133,7 +135,8 @@ def cashier_dashboard(t: Tables, recent_cap: int = 10) -> DataFrame:
 
     ``today_tickets`` is the length of the cashier's recent-ticket list, which
     holds tickets of any date and at most ``recent_cap``; ``today_pending``
-    counts every pending ticket of all cashiers.
+    counts every pending ticket of all cashiers. Slot and pending figures are
+    the same for every cashier and come from scalar subqueries.
     """
     slots = t["parking_slots"].agg(
         F.count_if((F.col("status") == "vacant") & F.col("slot_type").isNotNull())
@@ -145,14 +148,11 @@ def cashier_dashboard(t: Tables, recent_cap: int = 10) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("n")))
     cashiers = (t["users"].where(F.col("role") == "cashier")
                 .select(F.col("id").alias("cashier_id")))
-    mine = (cashiers.join(per, "cashier_id", "left")
-            .select("cashier_id", F.least(F.coalesce("n", F.lit(0)), F.lit(recent_cap))
-                    .cast("bigint").alias("today_tickets")))
-    figures = _one_row(slots, pending)
-    return (mine.withColumn("_one", F.lit(1))
-                .join(figures.withColumn("_one", F.lit(1)), "_one").drop("_one")
-                .select("cashier_id", "vacant_slots", "occupied_slots", "today_tickets",
-                        "today_pending"))
+    mine = cashiers.join(per, "cashier_id", "left")
+    return mine.select("cashier_id", *_scalars(slots),
+                       F.least(F.coalesce("n", F.lit(0)), F.lit(recent_cap)).cast("bigint")
+                       .alias("today_tickets"),
+                       *_scalars(pending))
 
 
 def rate_card(t: Tables) -> DataFrame:
