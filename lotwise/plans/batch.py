@@ -26,7 +26,7 @@ from lotwise.changes import slots as slot_changes
 from lotwise.changes import users as user_changes
 from lotwise.changes.common import audit_rows
 from lotwise.changes.replay import (SLOT_KINDS, initial_state, parse_slot_commands,
-                                    priced_exits, replay, ticket_routes)
+                                    priced_exits, replay_by_day, ticket_routes)
 from lotwise.changes.stays import (close_tickets, drivers_from, new_ticket_rows, payment_rows,
                                    upsert_from)
 from lotwise.functions.dates import on_day
@@ -61,7 +61,8 @@ def apply_slot_replay(t: Tables, log: DataFrame) -> tuple[Tables, DataFrame, Dat
     cmds = commands(log, SLOT_KINDS)
     parsed = parse_slot_commands(cmds)
     routes = ticket_routes(t["parking_tickets"], cmds.where(F.col("kind") == "check_in"))
-    outcome = replay(parsed, initial_state(t["parking_slots"], t["parking_tickets"]), routes)
+    outcome = replay_by_day(parsed, initial_state(t["parking_slots"], t["parking_tickets"]),
+                            routes)
     result = outcome.result
     accepted = result.where("accepted").select("command_id", "slot_id", "ticket_id",
                                               "check_in_time")
