@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.json import FIELDS_TYPE
+from lotwise.session import shared_dir
 
 AUDIT_ACTIONS = {
     "check_in": ("CHECK_IN", "parking_tickets"),
@@ -50,6 +51,17 @@ class ChangeSet:
     rejects: DataFrame | None = None
 
 
+def decided(result: DataFrame) -> DataFrame:
+    """Checkpoint the per-command decisions once; every output table derives from them.
+
+    The decisions feed the result, the changed tables, the audit rows and the
+    rejects, so they are written once to the shared checkpoint folder rather
+    than recomputed for each.
+    """
+    shared_dir(result.sparkSession)
+    return result.checkpoint()
+
+
 def order_key() -> Column:
     return F.struct("ts", "command_id")
 

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.changes.common import ChangeSet, audit_rows, rejects_of
+from lotwise.changes.common import ChangeSet, audit_rows, decided, rejects_of
 from lotwise.sources.commands import commands, not_a_number, number, rejected_first, text
 from lotwise.sources.schemas import MONEY, TOTAL
 
@@ -119,7 +119,7 @@ def close_shifts(t: Tables, log: DataFrame) -> ChangeSet:
     c = closes.join(matched, "command_id", "left")
     reason = F.coalesce(F.col("_early"),
                         F.when(F.col("shift_id").isNull(), F.lit("no open shift")))
-    result = c.withColumn("reason", reason).withColumn("accepted", reason.isNull())
+    result = decided(c.withColumn("reason", reason).withColumn("accepted", reason.isNull()))
     acc = result.where("accepted").select(
         "*", F.coalesce(number("closing_amount"), F.lit(0)).cast(TOTAL).alias("_closing"))
     tk = t["parking_tickets"].select(F.col("id").alias("ticket_id"), "cashier_id")

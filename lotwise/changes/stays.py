@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.changes.common import (ChangeSet, after_winner, audit_rows, first_passing,
-                                    is_winner, rejects_of)
+from lotwise.changes.common import (ChangeSet, after_winner, audit_rows, decided,
+                                    first_passing, is_winner, rejects_of)
 from lotwise.functions.billing import billed_hours, duration_hours, epoch_millis, fee
 from lotwise.sources.commands import commands, ident, number, present, rejected_first, text
 from lotwise.sources.schemas import MONEY, PAYMENT_METHODS
@@ -143,7 +143,7 @@ def check_in(t: Tables, log: DataFrame) -> ChangeSet:
     c = first_passing(c, "slot_id", F.col("_static").isNull() & vacant)
     reason = F.coalesce(F.col("_static"),
                         F.when(~vacant | ~is_winner(), F.lit("slot not vacant")))
-    result = c.withColumn("reason", reason).withColumn("accepted", reason.isNull())
+    result = decided(c.withColumn("reason", reason).withColumn("accepted", reason.isNull()))
     acc = result.where("accepted")
     vehicles = upsert_from(t["vehicles"], acc)
     plate_ids = vehicles.select("license_plate", F.col("id").alias("vehicle_id"))
@@ -196,10 +196,10 @@ def check_out(t: Tables, log: DataFrame, allow_repeat: bool = False) -> ChangeSe
                         F.col("_late"))
     result = c.withColumn("reason", reason).withColumn("accepted", reason.isNull())
     hours = duration_hours("check_in_time", "ts")
-    result = (result.withColumn("_hours", F.when(F.col("accepted"), hours))
-                    .withColumn("_amount", F.when(F.col("accepted"),
-                                                  fee(billed_hours(F.col("_hours")),
-                                                      "hourly_rate"))))
+    result = decided(result.withColumn("_hours", F.when(F.col("accepted"), hours))
+                     .withColumn("_amount", F.when(F.col("accepted"),
+                                                   fee(billed_hours(F.col("_hours")),
+                                                       "hourly_rate"))))
     a = F.col("accepted")
     out = result.select("command_id", "accepted", "reason", "ticket_id",
                         F.when(a, F.col("ts")).alias("check_out_time"),
