@@ -328,10 +328,12 @@ def print_ticket_slips(spark, path):
     from lotwise.session import new_run_dir
     from lotwise.sources.sinks import write_text_files
     t = _tables(spark, path, "parking_tickets", "parking_slots", "vehicles", "drivers")
-    slips = documents.print_ticket_slips(t, CLOSE_OF_HISTORY)
+    run = new_run_dir(spark, "slips")
+    documents.print_ticket_slips(t, CLOSE_OF_HISTORY).write.parquet(f"{run}/slips.parquet")
+    slips = spark.read.parquet(f"{run}/slips.parquet")
     named = slips.withColumn("file_name", F.concat(F.lit("Slip_"), F.col("ticket_id")
                                                    .cast("string"), F.lit(".txt")))
-    write_text_files(named, "file_name", "slip_text", new_run_dir(spark, "slips")) \
+    write_text_files(named, "file_name", "slip_text", f"{run}/files") \
         .write.format("noop").mode("overwrite").save()
     return slips
 
@@ -346,11 +348,12 @@ def issue_receipts(spark, path):
     receipts, payments = documents.issue_receipts(t, CLOSE_OF_HISTORY, RECOVERY_USER)
     run = new_run_dir(spark, "receipts")
     payments.write.mode("overwrite").parquet(f"{run}/payments.parquet")
-    # Receipt numbers can repeat or be missing, so each ticket gets its own sub-folder.
-    stored = receipts.withColumn("path", F.concat_ws(
-        "/", F.concat(F.lit("ticket="), F.col("ticket_id").cast("string")),
-        F.coalesce("file_name", F.concat(F.lit("Receipt_ticket_"),
-                                         F.col("ticket_id").cast("string"), F.lit(".txt")))))
+    receipts.write.mode("overwrite").parquet(f"{run}/receipts.parquet")
+    receipts = spark.read.parquet(f"{run}/receipts.parquet")
+    # Receipt numbers can repeat or be missing, so stored names lead with the ticket id.
+    stored = receipts.withColumn("path", F.concat(
+        F.lit("ticket-"), F.col("ticket_id").cast("string"), F.lit("_"),
+        F.coalesce("file_name", F.lit("Receipt.txt"))))
     write_text_files(stored, "path", "receipt_text", f"{run}/receipts") \
         .write.format("noop").mode("overwrite").save()
     return receipts

@@ -61,9 +61,9 @@ def raw(name: str) -> Column:
 
 
 def text(name: str) -> Column:
-    """Text field; blank text counts as missing; other values are kept as given."""
+    """Text field; blank text (only white space) counts as missing; else kept as given."""
     v = raw(name)
-    return F.when(F.trim(v) != "", v)
+    return F.when(~v.rlike(r"^\s*\z"), v)
 
 
 def present(name: str) -> Column:
@@ -72,12 +72,12 @@ def present(name: str) -> Column:
 
 def number(name: str, type_: str = "decimal(18,2)") -> Column:
     """Numeric field: a number or numeric string; null when missing or not a number."""
-    return F.trim(text(name)).try_cast(type_)
+    return F.regexp_replace(text(name), r"^\s+|\s+$", "").try_cast(type_)
 
 
 def ident(name: str) -> Column:
     """An id field as bigint; '27', 27 and 27.0 all give 27."""
-    v = F.trim(text(name))
+    v = F.regexp_replace(text(name), r"^\s+|\s+$", "")
     whole = v.try_cast("bigint")
     dec = v.try_cast("decimal(38,6)")
     return F.coalesce(whole, F.when(dec == F.floor(dec), dec.cast("bigint")))
