@@ -111,3 +111,30 @@ def write_ingested(ingested: DataFrame, folder: str) -> None:
     (ingested.where(~F.col("body_ok"))
      .select("command_id", "kind", "ts", "actor_id", "first_received_at", "deliveries", "body")
      .write.mode("overwrite").parquet(f"{folder}/_quarantine"))
+
+
+def read_command_lines(spark, path: str, corrupt: str = "_corrupt_record"):
+    """Commands kept as JSON lines (one envelope per line), typed by an explicit schema.
+
+    Lines that do not parse keep their raw text in ``corrupt`` and go to the
+    rejects; the rest are command-log rows whose ``body`` is the JSON text of
+    the line's ``body`` object.
+    """
+    from pyspark.sql import types as T
+
+    from lotwise.sources.schemas import COMMAND_LOG
+
+    fields = [f for f in COMMAND_LOG.fields if f.name != "body"]
+    schema = T.StructType(fields + [T.StructField("body", T.MapType(T.StringType(),
+                                                                     T.StringType())),
+                                    T.StructField(corrupt, T.StringType())])
+    raw = (spark.read.schema(schema).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", corrupt)
+           .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+           .json(path))
+    raw = raw.cache()
+    rejects = raw.where(F.col(corrupt).isNotNull()).select(corrupt)
+    good = (raw.where(F.col(corrupt).isNull())
+            .withColumn("body", F.to_json("body"))
+            .select(*[f.name for f in COMMAND_LOG.fields]))
+    return good, rejects
