@@ -2,8 +2,11 @@
 
 Families of commands are applied in a fixed order, each on the tables the
 previous family produced: staff changes, slot administration, the slot
-replay (check-ins, check-outs and status overrides in time order), then
-cash-drawer shifts. Audit rows of every accepted command are appended last.
+replay, then cash-drawer shifts. Slot additions and edits are decided first
+and then ride through the per-slot fold as timed events beside the
+check-ins, check-outs and status overrides, so a slot's status follows the
+day's commands in time order. Audit rows of every accepted command are
+appended last.
 
 Restart safety: the snapshot is written into its own folder and marked
 committed only after every table is written. Running the job again for a
@@ -25,8 +28,9 @@ from lotwise.changes import shifts as shift_changes
 from lotwise.changes import slots as slot_changes
 from lotwise.changes import users as user_changes
 from lotwise.changes.common import audit_rows
-from lotwise.changes.replay import (SLOT_KINDS, initial_state, parse_slot_commands,
-                                    priced_exits, replay_by_day, ticket_routes)
+from lotwise.changes.replay import (SLOT_KINDS, SlotState, initial_state,
+                                    parse_slot_commands, priced_exits, replay_by_day,
+                                    ticket_routes)
 from lotwise.changes.stays import (close_tickets, drivers_from, new_ticket_rows, payment_rows,
                                    upsert_from)
 from lotwise.functions.dates import on_day
@@ -56,14 +60,36 @@ def _cut(t: Tables, names) -> Tables:
     return out
 
 
-def apply_slot_replay(t: Tables, log: DataFrame) -> tuple[Tables, DataFrame, DataFrame]:
-    """Tables after the slot replay, its per-command result and its audit rows."""
+def slot_events(added: DataFrame, updated: DataFrame) -> DataFrame:
+    """Accepted slot additions and edits as timed events for the slot fold."""
+    def events(result, kind, status):
+        return (result.where("accepted").select(
+            F.col("slot_id"), "command_id", F.lit(kind).alias("kind"), "ts",
+            F.lit(None).cast("long").alias("ticket_id"), status.alias("new_status"),
+            F.lit(None).cast("string").alias("static_reason")))
+    return (events(added, "add_slot", F.lit("vacant"))
+            .unionByName(events(updated, "update_slot", F.col("status"))))
+
+
+def apply_slot_replay(t: Tables, log: DataFrame, statuses_before: DataFrame | None = None,
+                      events: DataFrame | None = None) -> tuple[Tables, DataFrame, DataFrame]:
+    """Tables after the slot replay, its per-command result and its audit rows.
+
+    ``statuses_before`` (slot id and status before the day's slot edits) and
+    ``events`` (accepted slot additions and edits, from :func:`slot_events`)
+    let edits and check-ins of one day apply in their time order.
+    """
     cmds = commands(log, SLOT_KINDS)
     parsed = parse_slot_commands(cmds)
+    if events is not None:
+        parsed = parsed.unionByName(events.withColumnRenamed("slot_id", "body_slot"),
+                                    allowMissingColumns=True)
     routes = ticket_routes(t["parking_tickets"], cmds.where(F.col("kind") == "check_in"))
-    outcome = replay_by_day(parsed, initial_state(t["parking_slots"], t["parking_tickets"]),
-                            routes)
-    result = outcome.result
+    start = initial_state(t["parking_slots"], t["parking_tickets"])
+    if statuses_before is not None:
+        start = SlotState(statuses_before, start.open_tickets)
+    outcome = replay_by_day(parsed, start, routes)
+    result = outcome.result.where(F.col("kind").isin(SLOT_KINDS))
     accepted = result.where("accepted").select("command_id", "slot_id", "ticket_id",
                                               "check_in_time")
     acc_cmds = cmds.join(accepted, "command_id")
@@ -114,6 +140,8 @@ def apply_command_batch(spark: SparkSession, t: Tables, log: DataFrame, day,
     tables = dict(t)
     audits, summaries = [], []
 
+    statuses_before = t["parking_slots"].select(F.col("id").alias("slot_id"), "status")
+    results = {}
     for op, kind in ((user_changes.add_users, "add_user"),
                      (user_changes.update_users, "update_user"),
                      (user_changes.delete_users, "delete_user"),
@@ -123,9 +151,14 @@ def apply_command_batch(spark: SparkSession, t: Tables, log: DataFrame, day,
         tables.update(change.tables)
         tables = _cut(tables, change.tables)
         audits.append(change.audit)
+        results[kind] = change.result
         summaries.append(_summary(change.result, kind))
 
-    tables, result, audit = apply_slot_replay(tables, day_log)
+    added = results["add_slot"].join(commands(day_log, "add_slot").select("command_id", "ts"),
+                                     "command_id")
+    events = slot_events(added, results["update_slot"].join(
+        commands(day_log, "update_slot").select("command_id", "ts"), "command_id"))
+    tables, result, audit = apply_slot_replay(tables, day_log, statuses_before, events)
     tables = _cut(tables, ["parking_tickets", "payments", "vehicles", "drivers", "parking_slots"])
     audits.append(audit)
     for kind in SLOT_KINDS:

@@ -28,3 +28,31 @@ def test_batch_snapshot_is_consistent_and_rerun_safe(spark, sf001):
     assert day_audit >= ins + outs
     again = batch.apply_command_batch(spark, t, log, "2024-04-01", folder).collect()
     assert sorted(map(tuple, again)) == sorted(tuple(r) for r in summary.values())
+
+
+def test_slot_edits_and_check_ins_apply_in_time_order(spark):
+    from tests.commands import log
+    from tests.fixtures import build
+
+    t = build(spark)
+    edit = {"slot_id": 4, "slot_number": "V01", "slot_name": "VIP Slot 1", "slot_type": "vip",
+            "hourly_rate": "8.00", "daily_rate": "80.00", "status": "reserved"}
+    inn = {"slot_id": 4, "license_plate": "NEW-9", "driver_name": "Dee"}
+    cmds = log(spark, [
+        (100, 5, 2, "check_in", inn),
+        (101, 10, 1, "update_slot", edit),
+        (103, 20, 2, "check_in", dict(inn, license_plate="NEW-10")),
+        (104, 25, 1, "add_slot", {"slot_number": "C01", "slot_name": "Slot C01"}),
+        (105, 2, 2, "check_in", {"slot_id": 104, "license_plate": "NEW-11", "driver_name": "E"}),
+        (106, 30, 2, "check_in", {"slot_id": 104, "license_plate": "NEW-11", "driver_name": "E"}),
+    ])
+    folder = tempfile.mkdtemp(prefix="lotwise-order-") + "/day"
+    batch.apply_command_batch(spark, t, cmds, "2024-04-01", folder)
+    snap = load_tables(spark, folder, TABLES)
+    tickets = {r.id: r for r in snap["parking_tickets"].collect()}
+    # The check-in at minute 5 found the slot vacant; the edit at minute 10 reserved it.
+    assert 100 in tickets and tickets[100].payment_status == "pending"
+    assert 103 not in tickets
+    assert 105 not in tickets and 106 in tickets
+    slots = {r.id: r.status for r in snap["parking_slots"].collect()}
+    assert slots[4] == "reserved" and slots[104] == "occupied"
