@@ -197,3 +197,29 @@ def test_slot_turnover_adds_up_to_slot_utilization(spark, sf01):
         assert hours == pytest.approx(r.occupied_hours, abs=1e-6)
     # Open stays run to the end of the period, so a slot-day may hold more than 24 hours.
     assert days.where("idle_hours < 0 or occupied_hours < 0").count() == 0
+
+
+def test_hourly_occupancy_equals_a_brute_force_count(spark, sf001):
+    t = load_tables(spark, sf001, ["parking_tickets", "parking_slots"])
+    lo, hi = dt.datetime(2024, 1, 1), dt.datetime(2024, 4, 1)
+    types = {r.id: r.slot_type or "unknown" for r in t["parking_slots"].collect()}
+    want = {}
+    for r in t["parking_tickets"].collect():
+        if r.payment_status == "cancelled" or r.slot_id not in types:
+            continue
+        a, b = r.check_in_time, r.check_out_time or hi
+        if b < a:
+            continue
+        a, b = max(a, lo), min(b, hi)
+        hour = a.replace(minute=0, second=0, microsecond=0)
+        while hour < b:
+            part = (min(b, hour + dt.timedelta(hours=1)) - max(a, hour)).total_seconds() / 3600
+            if part > 0:
+                key = (hour, types[r.slot_id])
+                want[key] = want.get(key, 0.0) + part
+            hour += dt.timedelta(hours=1)
+    got = {(r.hour_start, r.slot_type): r.occupied_hours
+           for r in analytics.hourly_occupancy(t, "2024-01-01", "2024-04-01").collect()}
+    assert set(got) == {k for k, v in want.items() if v > 0}
+    for k, v in got.items():
+        assert v == pytest.approx(want[k], abs=1e-9)
