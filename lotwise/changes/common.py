@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.json import FIELDS_TYPE
+from lotwise.functions.json import without_secret_keys
 from lotwise.session import shared_dir
 
 AUDIT_ACTIONS = {
@@ -100,8 +100,7 @@ def last_accepted(result: DataFrame, key: str) -> DataFrame:
 def scrubbed_body(body: Column | str) -> Column:
     """The body as JSON with every key naming a password removed."""
     b = F.col(body) if isinstance(body, str) else body
-    m = F.from_json(b, "map<string,variant>")
-    return F.to_json(F.map_filter(m, lambda k, _: ~F.lower(k).contains("password")))
+    return F.to_json(without_secret_keys(F.from_json(b, "map<string,variant>")))
 
 
 def audit_rows(cmds: DataFrame, old_values: Column | None = None,
@@ -130,7 +129,3 @@ def rejects_of(result: DataFrame, cmds: DataFrame) -> DataFrame:
     """Refused commands with their raw body and reason."""
     return (result.where(~F.col("accepted")).select("command_id", "reason")
             .join(cmds.select("command_id", "kind", "ts", "actor_id", "body"), "command_id"))
-
-
-def fields_of(df: DataFrame) -> Column:
-    return F.col("fields").cast(FIELDS_TYPE)

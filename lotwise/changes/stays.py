@@ -14,8 +14,6 @@ from lotwise.sources.schemas import MONEY, PAYMENT_METHODS
 Tables = dict[str, DataFrame]
 
 VEHICLE_FIELDS = ["make", "model", "color", "owner_name", "owner_phone", "owner_email"]
-VEHICLE_COLUMNS = ["id", "license_plate", "make", "model", "color", "year", "owner_name",
-                   "owner_phone", "owner_email", "created_at", "updated_at"]
 
 
 def _vehicle_values(c: DataFrame) -> DataFrame:

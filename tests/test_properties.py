@@ -9,7 +9,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from lotwise.functions.billing import billed_hours, duration_hours, fee, ntz
-from lotwise.functions.text import format_fixed, format_long_date
+from lotwise.functions.text import format_fixed, format_grouped, format_long_date
 from lotwise.operators import billing, reports, views
 from lotwise.sources.commands import read_command_lines
 from lotwise.sources.tables import load_tables
@@ -70,9 +70,10 @@ def test_display_formats(spark):
                     format_long_date("d", "ordinal").alias("o"),
                     format_long_date("d", "short").alias("s"),
                     format_long_date("d", "time").alias("t"),
-                    format_fixed("x", 1).alias("f")).collect()
-    assert tuple(got[0]) == ("Friday, March 1, 2024", "March 1st, 2024", "3/1/2024",
-                             "2:05:09 PM", "1234.5")
+                    format_fixed("x", 1).alias("f"), format_grouped("x").alias("g")).collect()
+    assert tuple(got[0])[:5] == ("Friday, March 1, 2024", "March 1st, 2024", "3/1/2024",
+                                 "2:05:09 PM", "1234.5")
+    assert got[0].g == "$1,234.50" and got[1].g == "$0.00"
     assert got[1].o == "March 22nd, 2024" and got[1].f == "0"
     assert got[2].l == "N/A"
 
