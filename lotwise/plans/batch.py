@@ -29,8 +29,7 @@ from lotwise.changes import slots as slot_changes
 from lotwise.changes import users as user_changes
 from lotwise.changes.common import audit_rows
 from lotwise.changes.replay import (SLOT_KINDS, SlotState, initial_state,
-                                    parse_slot_commands, priced_exits, replay_by_day,
-                                    ticket_routes)
+                                    parse_slot_commands, priced_exits, replay, ticket_routes)
 from lotwise.changes.stays import (close_tickets, drivers_from, new_ticket_rows, payment_rows,
                                    upsert_from)
 from lotwise.functions.dates import on_day
@@ -88,7 +87,7 @@ def apply_slot_replay(t: Tables, log: DataFrame, statuses_before: DataFrame | No
     start = initial_state(t["parking_slots"], t["parking_tickets"])
     if statuses_before is not None:
         start = SlotState(statuses_before, start.open_tickets)
-    outcome = replay_by_day(parsed, start, routes)
+    outcome = replay(parsed, start, routes)
     result = outcome.result.where(F.col("kind").isin(SLOT_KINDS))
     accepted = result.where("accepted").select("command_id", "slot_id", "ticket_id",
                                               "check_in_time")

@@ -187,3 +187,33 @@ def test_close_shifts_take_the_latest_open_shift(spark, t):
     assert got[92].reason == "no open shift"
     assert got[93].reason == "no open shift"
     assert got[94].reason == "invalid amount"
+
+
+def test_a_busy_slot_streams_through_the_fold_in_time_order(spark):
+    import datetime as dt
+    import random
+
+    from pyspark.sql import functions as F
+
+    n = 4000
+    base = dt.datetime(2024, 4, 1)
+    rows = [(1000 + i, "check_in" if i % 2 == 0 else "check_out",
+             base + dt.timedelta(seconds=i), None if i % 2 == 0 else 999 + i,
+             1 if i % 2 == 0 else None, None, None) for i in range(n)]
+    random.Random(7).shuffle(rows)
+    parsed = spark.createDataFrame(rows, "command_id long, kind string, ts timestamp_ntz, "
+                                         "ticket_id long, body_slot long, new_status string, "
+                                         "static_reason string").repartition(16)
+    state = replay.SlotState(spark.createDataFrame([(1, "vacant")], "slot_id long, status string"),
+                             spark.createDataFrame([], "ticket_id long, slot_id long, "
+                                                       "check_in_time timestamp_ntz"))
+    routes = parsed.where("kind = 'check_in'").select(F.col("command_id").alias("ticket_id"),
+                                                      F.lit(1).cast("long").alias("route"))
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
+    try:
+        outcome = replay.replay(parsed, state, routes)
+        assert outcome.result.where("accepted").count() == n
+        assert [tuple(r) for r in outcome.state.slots.collect()] == [(1, "vacant")]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
