@@ -8,10 +8,11 @@ check-ins, check-outs and status overrides, so a slot's status follows the
 day's commands in time order. Audit rows of every accepted command are
 appended last.
 
-Restart safety: the snapshot is written into its own folder and marked
-committed only after every table is written. Running the job again for a
-committed snapshot returns its summary without applying anything twice; an
-uncommitted folder left by a failed run is overwritten table by table.
+Restart safety: every run writes into a fresh attempt folder of the
+snapshot, and the snapshot is committed only after every table is written,
+by a marker naming the attempt. Running the job again for a committed
+snapshot returns its summary without applying anything twice; an attempt
+left by a failed run is ignored, never overwritten or deleted.
 Between families the changed tables are checkpointed in the shared
 checkpoint folder, which bounds the plan's lineage and lets a lost executor
 recompute from the last family instead of from the start.
@@ -19,6 +20,7 @@ recompute from the last family instead of from the start.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,18 +125,45 @@ def apply_slot_replay(t: Tables, log: DataFrame, statuses_before: DataFrame | No
     return new_tables, result, audit
 
 
+def committed_attempt(spark: SparkSession, snapshot: str) -> str | None:
+    """The folder of the snapshot's committed attempt, or None while uncommitted."""
+    marker, fs = _fs(spark, f"{snapshot.rstrip('/')}/_COMMITTED")
+    if not fs.exists(marker):
+        return None
+    stream = fs.open(marker)
+    try:
+        name = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return f"{snapshot.rstrip('/')}/{name.strip()}"
+
+
+def read_snapshot(spark: SparkSession, snapshot: str) -> Tables:
+    """The tables of a committed snapshot."""
+    from lotwise.sources.tables import load_tables
+    folder = committed_attempt(spark, snapshot)
+    if folder is None:
+        raise FileNotFoundError(f"{snapshot} has no committed snapshot")
+    return load_tables(spark, folder)
+
+
 def apply_command_batch(spark: SparkSession, t: Tables, log: DataFrame, day,
                         snapshot: str) -> DataFrame:
     """Apply ``day``'s commands to ``t`` and write the next snapshot to ``snapshot``.
 
-    Returns a summary: per command kind the commands seen, accepted and
-    rejected, and per table the rows of the new snapshot.
+    Each run writes into a fresh attempt folder inside ``snapshot`` and
+    commits it by writing the attempt's name to ``_COMMITTED`` last, so a
+    failed run leaves only an uncommitted attempt behind and nothing is ever
+    overwritten or deleted. Returns a summary: per command kind the commands
+    seen, accepted and rejected, and per table the rows of the new snapshot.
     """
     snapshot = snapshot.rstrip("/")
-    marker, fs = _fs(spark, f"{snapshot}/_COMMITTED")
-    if fs.exists(marker):
-        return spark.read.parquet(f"{snapshot}/_summary")
+    done = committed_attempt(spark, snapshot)
+    if done is not None:
+        return spark.read.parquet(f"{done}/_summary")
     shared_dir(spark)
+    attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+    folder = f"{snapshot}/{attempt}"
     day_log = log.where(on_day("ts", day))
     tables = dict(t)
     audits, summaries = [], []
@@ -176,8 +205,8 @@ def apply_command_batch(spark: SparkSession, t: Tables, log: DataFrame, day,
 
     for name in TABLES:
         cols = [f.name for f in SCHEMAS[name].fields]
-        tables[name].select(*cols).write.mode("overwrite").parquet(f"{snapshot}/{name}.parquet")
-    written = [spark.read.parquet(f"{snapshot}/{name}.parquet")
+        tables[name].select(*cols).write.parquet(f"{folder}/{name}.parquet")
+    written = [spark.read.parquet(f"{folder}/{name}.parquet")
                .agg(F.lit(f"table:{name}").alias("name"), F.count(F.lit(1)).alias("rows"),
                     F.lit(None).cast("bigint").alias("accepted"),
                     F.lit(None).cast("bigint").alias("rejected"))
@@ -185,6 +214,11 @@ def apply_command_batch(spark: SparkSession, t: Tables, log: DataFrame, day,
     summary = reduce(DataFrame.unionByName, [s.withColumn("name", F.concat(F.lit("commands:"),
                                                                            F.col("name")))
                                              for s in summaries] + written)
-    summary.write.mode("overwrite").parquet(f"{snapshot}/_summary")
-    fs.create(marker, True).close()
-    return spark.read.parquet(f"{snapshot}/_summary")
+    summary.write.parquet(f"{folder}/_summary")
+    marker, fs = _fs(spark, f"{snapshot}/_COMMITTED")
+    out = fs.create(marker, False)
+    try:
+        out.write(bytearray(attempt.encode("utf-8")))
+    finally:
+        out.close()
+    return spark.read.parquet(f"{folder}/_summary")

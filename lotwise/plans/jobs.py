@@ -193,7 +193,7 @@ def recover_payments(spark, path):
     t = _tables(spark, path, "parking_tickets", "payments", "parking_slots")
     recovered = billing.recover_payments(t, CLOSE_OF_HISTORY, RECOVERY_USER)
     payments = t["payments"].unionByName(billing.as_payment_rows(recovered, CLOSE_OF_HISTORY))
-    payments.write.mode("overwrite").parquet(new_run_dir(spark, "payments") + "/payments.parquet")
+    payments.write.parquet(new_run_dir(spark, "payments") + "/payments.parquet")
     return recovered
 
 
@@ -280,7 +280,7 @@ def purge_audit_logs(spark, path):
     from lotwise.session import new_run_dir
     kept, counts = audit.purge_audit(_tables(spark, path, "audit_logs"), CLOSE_OF_HISTORY,
                                      RETENTION_DAYS)
-    kept.write.mode("overwrite").parquet(new_run_dir(spark, "audit") + "/audit_logs.parquet")
+    kept.write.parquet(new_run_dir(spark, "audit") + "/audit_logs.parquet")
     return counts
 
 
@@ -408,8 +408,8 @@ def issue_receipts(spark, path):
     from lotwise.sources.sinks import write_text_files
     receipts, payments = documents.issue_receipts(t, CLOSE_OF_HISTORY, RECOVERY_USER)
     run = new_run_dir(spark, "receipts")
-    payments.write.mode("overwrite").parquet(f"{run}/payments.parquet")
-    receipts.write.mode("overwrite").parquet(f"{run}/receipts.parquet")
+    payments.write.parquet(f"{run}/payments.parquet")
+    receipts.write.parquet(f"{run}/receipts.parquet")
     receipts = spark.read.parquet(f"{run}/receipts.parquet")
     # Receipt numbers can repeat or be missing, so stored names lead with the ticket id.
     stored = receipts.withColumn("path", F.concat(
@@ -428,11 +428,11 @@ def _written(spark, change, label):
     from lotwise.session import new_run_dir
     run = new_run_dir(spark, label)
     for name, df in change.tables.items():
-        df.write.mode("overwrite").parquet(f"{run}/{name}.parquet")
+        df.write.parquet(f"{run}/{name}.parquet")
     if change.audit is not None:
-        change.audit.write.mode("overwrite").parquet(f"{run}/audit_rows.parquet")
+        change.audit.write.parquet(f"{run}/audit_rows.parquet")
     if change.rejects is not None:
-        change.rejects.write.mode("overwrite").parquet(f"{run}/rejects.parquet")
+        change.rejects.write.parquet(f"{run}/rejects.parquet")
     return change.result
 
 

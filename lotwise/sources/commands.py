@@ -107,10 +107,10 @@ def write_ingested(ingested: DataFrame, folder: str) -> None:
     """Typed commands partitioned by kind; unparsable bodies quarantined with their raw text."""
     folder = folder.rstrip("/")
     (ingested.where(F.col("body_ok")).drop("body")
-     .write.mode("overwrite").partitionBy("kind").parquet(f"{folder}/commands"))
+     .write.partitionBy("kind").parquet(f"{folder}/commands"))
     (ingested.where(~F.col("body_ok"))
      .select("command_id", "kind", "ts", "actor_id", "first_received_at", "deliveries", "body")
-     .write.mode("overwrite").parquet(f"{folder}/_quarantine"))
+     .write.parquet(f"{folder}/_quarantine"))
 
 
 def read_command_lines(spark, path: str, corrupt: str = "_corrupt_record"):

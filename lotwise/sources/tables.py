@@ -106,7 +106,7 @@ def write_snapshot(tables: dict[str, DataFrame], folder: str, quarantine: bool =
     for name, df in tables.items():
         if quarantine and name in schemas.REQUIRED:
             good, bad = split_required(name, df)
-            bad.write.mode("overwrite").parquet(f"{folder}/_quarantine/{name}.parquet")
+            bad.write.parquet(f"{folder}/_quarantine/{name}.parquet")
         else:
             good = df
-        good.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        good.write.parquet(f"{folder}/{name}.parquet")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import quality
 from lotwise.plans import batch
-from lotwise.sources.schemas import TABLES
 from lotwise.sources.tables import load_tables, read_command_log
 
 
@@ -16,7 +15,7 @@ def test_batch_snapshot_is_consistent_and_rerun_safe(spark, sf001):
     folder = tempfile.mkdtemp(prefix="lotwise-snapshot-") + "/day"
     summary = {r.name: r for r in batch.apply_command_batch(spark, t, log, "2024-04-01",
                                                               folder).collect()}
-    snap = load_tables(spark, folder, TABLES)
+    snap = batch.read_snapshot(spark, folder)
     ins = summary["commands:check_in"].accepted
     outs = summary["commands:check_out"].accepted
     assert summary["table:parking_tickets"].rows == t["parking_tickets"].count() + ins
@@ -48,7 +47,7 @@ def test_slot_edits_and_check_ins_apply_in_time_order(spark):
     ])
     folder = tempfile.mkdtemp(prefix="lotwise-order-") + "/day"
     batch.apply_command_batch(spark, t, cmds, "2024-04-01", folder)
-    snap = load_tables(spark, folder, TABLES)
+    snap = batch.read_snapshot(spark, folder)
     tickets = {r.id: r for r in snap["parking_tickets"].collect()}
     # The check-in at minute 5 found the slot vacant; the edit at minute 10 reserved it.
     assert 100 in tickets and tickets[100].payment_status == "pending"
