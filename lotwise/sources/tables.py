@@ -110,3 +110,14 @@ def write_snapshot(tables: dict[str, DataFrame], folder: str, quarantine: bool =
         else:
             good = df
         good.write.parquet(f"{folder}/{name}.parquet")
+
+
+def load_report_sql() -> str:
+    """SQL for the load report, for checking it on another engine."""
+    parts = []
+    for name in schemas.TABLES:
+        missing = " OR ".join(f"{c} IS NULL" for c in schemas.REQUIRED[name])
+        parts.append(f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, "
+                     f"CAST(count(*) FILTER (WHERE {missing}) AS BIGINT) AS rows_missing_required "
+                     f"FROM {name}")
+    return "\nUNION ALL\n".join(parts)
