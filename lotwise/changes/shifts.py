@@ -11,6 +11,8 @@ commands of one day.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from typing import Tuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -64,26 +66,35 @@ _MATCH_SCHEMA = "command_id long, shift_id long"
 _MATCH_ARROW = pa.schema([("command_id", pa.int64()), ("shift_id", pa.int64())])
 
 
-def _match_closes(table: pa.Table) -> pa.Table:
+def _match_closes(key: Tuple[pa.Scalar, ...],
+                  batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold one cashier-day in time order: opens push a shift, closes take the latest open one.
 
-    The latest open time wins, then the higher shift id.
+    Rows arrive sorted by time (opens before closes at the same instant), so
+    only the shifts still open are held in memory. The latest open time
+    wins, then the higher shift id.
     """
-    rows = sorted(table.to_pylist(), key=lambda r: (r["ts"], r["order"], r["command_id"] or 0))
     open_now: list[tuple] = []
-    commands, shifts = [], []
-    for row in rows:
-        if row["event"] == "shift":
-            open_now.append((row["open_time"], row["shift_id"]))
-            continue
-        ready = [s for s in open_now if s[0] <= row["ts"]]
-        best = max(ready) if ready else None
-        if best is not None:
-            open_now.remove(best)
-        commands.append(row["command_id"])
-        shifts.append(best[1] if best else None)
-    return pa.table([pa.array(commands, pa.int64()), pa.array(shifts, pa.int64())],
-                    schema=_MATCH_ARROW)
+    last = None
+    for batch in batches:
+        commands, shifts = [], []
+        for row in batch.to_pylist():
+            order = (row["ts"], row["order"], row["command_id"] or 0)
+            if last is not None and order < last:
+                raise RuntimeError("shift events reached the fold out of time order")
+            last = order
+            if row["event"] == "shift":
+                open_now.append((row["open_time"], row["shift_id"]))
+                continue
+            best = max(open_now) if open_now else None
+            if best is not None:
+                open_now.remove(best)
+            commands.append(row["command_id"])
+            shifts.append(best[1] if best else None)
+        if commands:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(commands, pa.int64()), pa.array(shifts, pa.int64())],
+                schema=_MATCH_ARROW)
 
 
 def close_shifts(t: Tables, log: DataFrame) -> ChangeSet:
@@ -115,7 +126,9 @@ def close_shifts(t: Tables, log: DataFrame) -> ChangeSet:
                                         "command_id", F.lit(None).cast("bigint").alias("shift_id"),
                                         F.lit(None).cast("timestamp_ntz").alias("open_time"),
                                         F.lit("close").alias("event"))))
-    matched = events.groupBy("cashier_id", "day").applyInArrow(_match_closes, _MATCH_SCHEMA)
+    ordered = (events.repartition("cashier_id", "day")
+               .sortWithinPartitions("cashier_id", "day", "ts", "order", "command_id"))
+    matched = ordered.groupBy("cashier_id", "day").applyInArrow(_match_closes, _MATCH_SCHEMA)
     c = closes.join(matched, "command_id", "left")
     reason = F.coalesce(F.col("_early"),
                         F.when(F.col("shift_id").isNull(), F.lit("no open shift")))
