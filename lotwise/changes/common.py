@@ -91,9 +91,9 @@ def last_accepted(result: DataFrame, key: str) -> DataFrame:
     """Add ``final``: true for the last accepted command on each key."""
     last = (result.where(F.col("accepted")).groupBy(key)
                   .agg(F.max(order_key()).alias("_last")))
+    is_last = F.col("accepted") & (order_key() == F.col("_last"))
     return (result.join(last, key, "left")
-                  .withColumn("final", F.coalesce(F.col("accepted") & (order_key() == F.col("_last")),
-                                                  F.lit(False)))
+                  .withColumn("final", F.coalesce(is_last, F.lit(False)))
                   .drop("_last"))
 
 

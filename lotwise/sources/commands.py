@@ -34,7 +34,8 @@ def ingest(log: DataFrame) -> DataFrame:
                       F.first("user_agent").alias("user_agent"),
                       F.min("received_at").alias("first_received_at"),
                       F.count(F.lit(1)).alias("deliveries")))
-    late = F.col("first_received_at") > F.col("ts") + F.expr(f"INTERVAL {LATE_AFTER_MINUTES} MINUTES")
+    allowed = F.expr(f"INTERVAL {LATE_AFTER_MINUTES} MINUTES")
+    late = F.col("first_received_at") > F.col("ts") + allowed
     return (merged
             .withColumn("late", late)
             .withColumn("body_ok", is_json_object("body"))

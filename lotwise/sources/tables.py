@@ -56,7 +56,8 @@ def read_table(spark: SparkSession, path: str, name: str,
     return spark.read.schema(declared).parquet(location)
 
 
-def load_tables(spark: SparkSession, path: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+def load_tables(spark: SparkSession, path: str,
+                names: list[str] | None = None) -> dict[str, DataFrame]:
     """Typed scan of the operational tables (all eight unless ``names`` is given)."""
     return {n: read_table(spark, path, n) for n in (names or schemas.TABLES)}
 
