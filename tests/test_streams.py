@@ -77,3 +77,21 @@ def test_live_dashboard_matches_tables_after_the_stream(spark, sf001):
     known = t["parking_slots"].where(
         F.col("status").isin("vacant", "occupied", "reserved", "out_of_service")).count()
     assert slots_total == known
+
+
+def test_a_replayed_micro_batch_does_not_apply_twice(spark):
+    import tempfile
+
+    t = build(spark)
+    inn = {"slot_id": 2, "license_plate": "P-1", "driver_name": "D"}
+    batch = log(spark, [
+        (1001, 0, 2, "check_in", inn),
+        (1002, 30, 2, "check_out", {"ticket_id": 1001, "payment_method": "cash"}),
+    ])
+    work = tempfile.mkdtemp(prefix="lotwise-replayed-")
+    state = slot_stream.SlotStream(spark, work, t["parking_slots"], t["parking_tickets"])
+    state.process(batch, 0)
+    state.process(batch, 0)
+    state.flush()
+    got = sorted((r.command_id, r.accepted) for r in state.results().collect())
+    assert got == [(1001, True), (1002, True)]
