@@ -1,0 +1 @@
+"""Read-only jobs: reports, views, search, billing, shifts, audit, quality, analytics, documents."""
