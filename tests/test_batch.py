@@ -55,3 +55,12 @@ def test_slot_edits_and_check_ins_apply_in_time_order(spark):
     assert 105 not in tickets and 106 in tickets
     slots = {r.id: r.status for r in snap["parking_slots"].collect()}
     assert slots[4] == "reserved" and slots[104] == "occupied"
+
+
+def test_an_uncommitted_snapshot_is_not_read(spark):
+    import pytest
+
+    folder = tempfile.mkdtemp(prefix="lotwise-uncommitted-")
+    with pytest.raises(FileNotFoundError):
+        batch.read_snapshot(spark, folder)
+    assert batch.committed_attempt(spark, folder) is None
