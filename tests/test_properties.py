@@ -91,3 +91,33 @@ def test_command_lines_keep_broken_lines_as_rejects(spark):
     assert len(got) == 1 and got[0].command_id == 1
     assert json.loads(got[0].body)["status"] == "vacant"
     assert rejects.count() == 1
+
+
+def test_ingest_matches_a_plain_python_reading(spark, sf001):
+    import datetime as dt_
+    import os
+
+    import pandas as pd
+
+    from lotwise.sources.commands import ingest
+    from lotwise.sources.tables import read_command_log
+
+    raw = pd.read_parquet(os.path.join(sf001, "command_log.parquet"))
+
+    def is_object(text):
+        try:
+            value = json.loads(text, object_pairs_hook=lambda pairs: (
+                dict(pairs) if len({k for k, _ in pairs}) == len(pairs) else None))
+        except (ValueError, TypeError):
+            return False
+        return isinstance(value, dict)
+
+    want = {}
+    for cid, rows in raw.groupby("command_id"):
+        first = rows["received_at"].min()
+        ts = rows["ts"].iloc[0]
+        want[cid] = (len(rows), first - ts > dt_.timedelta(minutes=10),
+                     is_object(rows["body"].iloc[0]))
+    got = {r.command_id: (r.deliveries, r.late, r.body_ok)
+           for r in ingest(read_command_log(spark, sf001)).collect()}
+    assert got == want
