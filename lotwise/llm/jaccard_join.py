@@ -85,28 +85,6 @@ def _signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame
         sign, "doc_id long, item long, size int, bands array<long>")
 
 
-def _gram_sets(docs: DataFrame, width: int):
-    """Reads the n-gram sets of chosen documents: (doc_id, item, weight, places) in."""
-
-    def sets_of(chosen: DataFrame) -> DataFrame:
-        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rest = batch.drop_columns(["text"])
-                for at, shingles in shingled((t.as_py() for t in batch["text"]), width):
-                    grams = pa.array([s.view(np.int64) for s in shingles.sets()],
-                                     pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays(
-                        [*rest.take(pa.array(at)).columns, grams], [*rest.schema.names, "grams"])
-
-        found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
-            as_small_side(chosen), "doc_id").drop("doc_id")
-        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in found.schema
-                           if f.name != "text")
-        return found.mapInArrow(sets, f"{fields}, grams array<bigint>")
-
-    return sets_of
-
-
 def jaccard_join(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL,
                  width: int = WORDS) -> DataFrame:
     """Links between documents of similarity ``threshold`` or more, one row per document.
@@ -129,12 +107,16 @@ def jaccard_join(docs: DataFrame, threshold: float = THRESHOLD, recall: float =
     items = saved(signed.where("item != 0").groupBy("item")
                   .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id")), "items")
 
-    def grams_of(places: DataFrame) -> DataFrame:
-        chosen = places.join(items, "item").withColumnRenamed("copies", "weight")
-        return _gram_sets(docs, width)(saved(chosen, "chosen"))
+    def texts_of(places: DataFrame) -> DataFrame:
+        chosen = saved(places.join(items, "item").withColumnRenamed("copies", "weight"), "chosen")
+        return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
+            as_small_side(chosen), "doc_id")
+
+    def sets_of(texts: list[str]) -> list[np.ndarray]:
+        return [s for _, shingles in shingled(iter(texts), width) for s in shingles.sets()]
 
-    links = saved(linked_items(shared_buckets(signed.where("item != 0")), grams_of, threshold),
-                  "links")
+    links = saved(linked_items(shared_buckets(signed.where("item != 0")), texts_of, sets_of,
+                               threshold), "links")
     roots = components(links.select(F.col("item").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("item").agg(F.sum("n_links").alias("n_links"))
     grouped = saved(items.join(roots.withColumnRenamed("node", "item"), "item", "left")

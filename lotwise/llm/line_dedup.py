@@ -66,32 +66,25 @@ def _signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
         sign, "doc_id long, line int, item long, size int, bands array<long>")
 
 
-def _gram_sets(docs: DataFrame, signed: DataFrame):
-    """Reads the n-gram sets of chosen lines, each from the first document that has it."""
+def _line_texts(docs: DataFrame, signed: DataFrame):
+    """Reads chosen lines, each from the first document that has it."""
 
-    def sets_of(places: DataFrame) -> DataFrame:
+    def texts_of(places: DataFrame) -> DataFrame:
         first = (signed.select("item", "doc_id", "line").join(as_small_side(places), "item")
                  .groupBy("item").agg(F.min(F.struct("doc_id", "line")).alias("at")))
         chosen = saved(first.select("item", "at.*").groupBy("doc_id")
                        .agg(F.collect_list(F.struct("line", "item")).alias("chosen")), "chosen")
-
-        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for text, chosen in zip(batch["text"], batch["chosen"]):
-                    lines, wanted = text.as_py().split("\n"), chosen.as_py()
-                    shingles = Shingles.of_texts([lines[x["line"]] for x in wanted], CHARS)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([x["item"] for x in wanted], pa.int64()),
-                         pa.array([1] * len(wanted), pa.int64()),
-                         pa.array([s.view(np.int64) for s in shingles.sets()],
-                                  pa.list_(pa.int64()))], ["item", "weight", "grams"])
-
-        return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                .join(as_small_side(chosen), "doc_id").select("text", "chosen")
-                .mapInArrow(sets, "item long, weight long, grams array<long>")
+        lines = (docs.select(F.col("doc_id").cast("long"), F.split("text", "\n").alias("lines"))
+                 .join(as_small_side(chosen), "doc_id"))
+        return (lines.select("lines", F.explode("chosen").alias("at"))
+                .select("at.item", F.get("lines", "at.line").alias("text"), F.lit(1).alias("weight"))
                 .join(as_small_side(places), "item"))
 
-    return sets_of
+    return texts_of
+
+
+def _sets_of(texts: list[str]) -> list[np.ndarray]:
+    return Shingles.of_texts(texts, CHARS).sets()
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD,
@@ -106,7 +99,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD,
     """
     bands, rows = choose_bands(threshold, recall, BACKGROUND)
     signed = saved(_signatures(docs, bands, rows), "lines")
-    links = linked_items(shared_buckets(signed), _gram_sets(docs, signed), threshold)
+    links = linked_items(shared_buckets(signed), _line_texts(docs, signed), _sets_of, threshold)
     roots = components(links.select(F.col("item").alias("a"), F.col("root").alias("b")))
     placed = (signed.select("doc_id", "line", "item")
               .join(as_small_side(saved(roots.withColumnRenamed("node", "item"), "roots")),

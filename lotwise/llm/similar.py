@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from lotwise.llm.shingles import BAND_BITS
 
 # N-grams on one side of a comparison, so that a task holds a few MB however large a group is.
 CELL_GRAMS = 200_000
+# Characters whose n-grams are made at once.
+BLOCK_CHARS = 500_000
 # Columns of the incidence matrix held at once.
 COLUMNS = 8192
 
@@ -61,7 +64,7 @@ def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     total = np.zeros((len(a), len(b)), np.float32)
     cuts = np.searchsorted(where, np.arange(0, len(grams) + COLUMNS, COLUMNS))
     for block, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
-        seen = np.zeros((len(a) + len(b), COLUMNS), np.float32)
+        seen = np.zeros((len(a) + len(b), min(COLUMNS, len(grams) - block * COLUMNS)), np.float32)
         seen[rows[start:end], where[start:end] - block * COLUMNS] = 1
         total += seen[:len(a)] @ seen[len(a):].T
     return total
@@ -85,19 +88,35 @@ def _roots(linked: np.ndarray, items: np.ndarray) -> np.ndarray:
         roots = reached
 
 
-def _compare(bucket: int, low: int, high: int, members: pa.StructArray, threshold: float):
+def _compare_two(bucket: int, members: list[dict], grams: list[np.ndarray], threshold: float):
+    """``_compare`` for the many cells of just two members."""
+    first, second = members
+    common = np.intersect1d(*grams, assume_unique=True).size
+    band = (1 << BAND_BITS) - 1
+    met = min(b & band for b in {*first["buckets"]} & {*second["buckets"]})
+    if met != bucket & band or common < threshold * (sum(map(len, grams)) - common):
+        return [], [], []
+    items = [first["item"], second["item"]]
+    return items, [second["weight"], first["weight"]], [min(items)] * 2
+
+
+def _compare(cell: tuple[int, int, int], members: list[dict], grams: list[np.ndarray],
+             threshold: float):
     """Links of one cell, as (items, weighted link counts, roots)."""
-    items, weights, chunk = (members.field(n).to_numpy() for n in ("item", "weight", "chunk"))
-    order = np.argsort(chunk != low, kind="stable")
-    items, weights = items[order], weights[order]
-    grams, places = members.field("grams"), members.field("buckets")
-    grams = [grams[int(i)].values.to_numpy() for i in order]
+    bucket, low, high = cell
+    if len(members) == 2 and low == high:
+        return _compare_two(bucket, members, grams, threshold)
+    order = sorted(range(len(members)), key=lambda i: members[i]["chunk"] != low)
+    members, grams = [members[i] for i in order], [grams[i] for i in order]
+    items, weights = (np.array([m[name] for m in members]) for name in ("item", "weight"))
     buckets = np.zeros((len(items), 1 << BAND_BITS), np.int64)
-    for row, i in enumerate(order):
-        own = places[int(i)].values.to_numpy()
+    for row, member in enumerate(members):
+        own = np.array(member["buckets"])
         buckets[row, own & ((1 << BAND_BITS) - 1)] = own
-    split = len(items) if low == high else int((chunk == low).sum())
+    split = len(items) if low == high else sum(m["chunk"] == low for m in members)
     left, right = slice(0, split), slice(0 if low == high else split, None)
+    if not split or not grams[right]:
+        return [], [], []
     common = _common(grams[left], grams[right])
     sizes = np.array([len(g) for g in grams])
     union = sizes[left, None] + sizes[None, right] - common
@@ -109,29 +128,44 @@ def _compare(bucket: int, low: int, high: int, members: pa.StructArray, threshol
     return items[some], (linked @ weights)[some], _roots(linked, items)[some]
 
 
-def linked_items(members: DataFrame, grams_of: Callable[[DataFrame], DataFrame],
-                 threshold: float) -> DataFrame:
+def linked_items(members: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
+                 sets_of: Callable[[list[str]], list[np.ndarray]], threshold: float) -> DataFrame:
     """(item, n_links, root) rows whose sums and unions give each item's links.
 
-    ``grams_of`` gets (item, places) and returns them with ``grams`` (the whole
-    n-gram set) and ``weight`` (how many links the item counts for). A pair is
-    counted in the first bucket it shares. Links leave a cell as counts and as
-    a spanning forest, never as pairs.
+    ``texts_of`` gets (item, places) and returns them with ``text`` and
+    ``weight`` (how many links the item counts for); ``sets_of`` makes texts
+    into their whole n-gram sets. A pair is counted in the first bucket it
+    shares. Links leave a cell as counts and as a spanning forest, never as
+    pairs.
     """
-    sets = grams_of(saved(comparison_places(members), "places"))
+    texts = texts_of(saved(comparison_places(members), "places"))
     cells = chunk_pairs(
-        sets.select("item", "weight", "grams", F.col("places.bucket").alias("buckets"),
-                    F.explode("places").alias("place"))
-        .select("item", "weight", "grams", "buckets", "place.*"),
-        ["item", "weight", "grams", "buckets"])
+        texts.select("item", "weight", "text", F.col("places.bucket").alias("buckets"),
+                     F.explode("places").alias("place"))
+        .select("item", "weight", "text", "buckets", "place.*"),
+        ["item", "weight", "text", "buckets"])
+
+    def links_of(cells: list[tuple[tuple[int, int, int], list[dict]]]) -> pa.RecordBatch:
+        sets = iter(sets_of([m["text"] for _, members in cells for m in members]))
+        links = [_compare(cell, members, list(islice(sets, len(members))), threshold)
+                 for cell, members in cells]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([np.asarray(x, np.int64) for x in column]))
+             for column in zip(*links)],
+            ["item", "n_links", "root"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, chars = [], 0
         for batch in batches:
             for row in range(batch.num_rows):
-                bucket, low, high = (batch[n][row].as_py() for n in ("bucket", "low", "high"))
-                links = _compare(bucket, low, high, batch["members"][row].values, threshold)
-                if len(links[0]):
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in links],
-                                                     ["item", "n_links", "root"])
+                members = batch["members"][row].as_py()
+                waiting.append((tuple(batch[n][row].as_py() for n in ("bucket", "low", "high")),
+                                members))
+                chars += sum(len(m["text"]) for m in members)
+                if chars >= BLOCK_CHARS:
+                    yield links_of(waiting)
+                    waiting, chars = [], 0
+        if waiting:
+            yield links_of(waiting)
 
     return cells.mapInArrow(compare, LINKS)
