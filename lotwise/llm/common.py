@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.session import new_run_dir
@@ -23,12 +23,15 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def as_small_side(table: DataFrame) -> DataFrame:
-    """Mark a saved narrow table for broadcast if its row count allows it.
+def as_small_side(table: DataFrame, size: Column | None = None) -> DataFrame:
+    """Mark a saved narrow table for broadcast if its size allows it.
 
-    Above ``BROADCAST_ROWS`` it is returned as it is and Spark shuffles it.
+    ``size`` is an aggregate that counts what its rows hold, if not one value
+    each. Above ``BROADCAST_ROWS`` the table is returned as it is and Spark
+    shuffles it.
     """
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    held = table.agg(F.count("*") if size is None else size).first()[0] or 0
+    return F.broadcast(table) if held <= BROADCAST_ROWS else table
 
 
 def chunk_pairs(rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -131,9 +131,8 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         gone = set(lines)
         return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
 
-    removed = saved(repeated_lines(docs, threshold), "removed")
+    removed = saved(repeated_lines(docs, threshold).withColumnRenamed("lines", "_gone"), "removed")
     others = [c for c in docs.columns if c not in ("text", "lines_removed")]
-    joined = docs.join(removed.select(F.col("doc_id"), F.col("lines").alias("_gone")),
-                       "doc_id", "left")
+    joined = docs.join(as_small_side(removed, F.sum(F.size("_gone"))), "doc_id", "left")
     return joined.select(*others, without("text", "_gone").alias("text"),
                          F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"))
