@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Characters handed over at once; one longer text is handed over alone.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 
 
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[list[str | None]], list[list]]],
@@ -39,5 +40,9 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[list[str | None]], l
                 if not last:
                     texts.append(batch["text"][row].as_py())
                     size += len(texts[-1] or "")
+        # Workers outlive their tasks; the next task may need the memory.
+        del function
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, empty)

@@ -31,7 +31,7 @@ class _WordHashes(dict):
     """Word to 64-bit hash; forgets everything when it grows too large."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 250_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) | 1
         return value

@@ -94,7 +94,7 @@ class LanguageParser:
 class _TokenCounts(dict):
     """Row of each token in a table of its phrases in every language and of its letters."""
 
-    SIZE = 400_000
+    SIZE = 250_000
 
     def __init__(self, starts: list[dict]):
         super().__init__()

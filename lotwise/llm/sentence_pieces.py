@@ -133,7 +133,7 @@ class _Fits(dict):
         self._encoder = encoder
 
     def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) >= 1_000_000:
+        if len(self) >= 200_000:
             self.clear()
         fit = self[pair] = self._encoder.merged("".join(pair)) == [*pair]
         return fit
@@ -149,7 +149,7 @@ class _UnitIds(dict):
     def __missing__(self, text: str) -> bytes:
         ids = self._encoder.ids_of(SPACE + text.replace(" ", SPACE))
         if len(text) <= 64:
-            if len(self) >= 400_000:
+            if len(self) >= 250_000:
                 self.clear()
             self[text] = ids
         return ids

@@ -64,7 +64,7 @@ class PieceCounter(dict):
     def __missing__(self, word: str) -> int:
         count = self.count(word)
         if len(word) <= 64:
-            if len(self) >= 400_000:
+            if len(self) >= 250_000:
                 self.clear()
             self[word] = count
         return count
