@@ -113,7 +113,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD,
     inside = (lead.where("doc_id = first_doc").groupBy("root").agg(F.min("line").alias("first_line")))
     return (lead.join(as_small_side(saved(inside, "kept")), "root")
             .where("doc_id != first_doc or line != first_line")
-            .groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
+            .groupBy("doc_id").agg(F.array_sort(F.collect_list("line")).alias("lines")))
 
 
 def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -123,16 +123,15 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     stays; ``text`` loses its repeated lines (a null text stays null) and
     ``lines_removed`` tells how many. A text of repeated lines alone is empty.
     """
-
-    @F.udf("string", useArrow=True)
-    def without(text: str | None, lines) -> str | None:
-        if text is None or lines is None:
-            return text
-        gone = set(lines)
-        return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
-
-    removed = saved(repeated_lines(docs, threshold).withColumnRenamed("lines", "_gone"), "removed")
+    # One flag for each line up to the last removed one, so that a text is passed over once.
+    flags = F.flatten(F.transform("lines", lambda line, at: F.concat(
+        F.array_repeat(F.lit(False), line - F.coalesce(F.get("lines", at - 1), F.lit(-1)) - 1),
+        F.array(F.lit(True)))))
+    removed = saved(repeated_lines(docs, threshold)
+                    .select("doc_id", flags.alias("_gone"), F.size("lines").alias("_n")), "removed")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.coalesce(
+        F.get("_gone", at), F.lit(False))), "\n")
     others = [c for c in docs.columns if c not in ("text", "lines_removed")]
-    joined = docs.join(as_small_side(removed, F.sum(F.size("_gone"))), "doc_id", "left")
-    return joined.select(*others, without("text", "_gone").alias("text"),
-                         F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"))
+    return docs.join(as_small_side(removed, F.sum(F.size("_gone"))), "doc_id", "left").select(
+        *others, F.when(F.col("_n") > 0, left).otherwise(F.col("text")).alias("text"),
+        F.coalesce("_n", F.lit(0)).alias("lines_removed"))
