@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.json import without_secret_keys
 from lotwise.session import shared_dir
+from lotwise.sources.commands import ident
 
 AUDIT_ACTIONS = {
     "check_in": ("CHECK_IN", "parking_tickets"),
@@ -114,8 +115,7 @@ def audit_rows(cmds: DataFrame, old_values: Column | None = None,
     if record_id is None:
         named = F.lit(None).cast("bigint")
         for tab, key in RECORD_KEYS.items():
-            v = F.trim(F.col("fields").getItem(key))
-            named = F.when(table == tab, F.when(v != "", v).try_cast("bigint")).otherwise(named)
+            named = F.when(table == tab, ident(key)).otherwise(named)
         record_id = F.coalesce(named, F.col("command_id"))
     return cmds.select(
         F.col("command_id").alias("id"), F.col("actor_id").alias("user_id"),

@@ -144,7 +144,7 @@ def check_in(t: Tables, log: DataFrame) -> ChangeSet:
     result = decided(c.withColumn("reason", reason).withColumn("accepted", reason.isNull()))
     acc = result.where("accepted")
     vehicles = upsert_from(t["vehicles"], acc)
-    plate_ids = vehicles.select("license_plate", F.col("id").alias("vehicle_id"))
+    plate_ids = vehicles.groupBy("license_plate").agg(F.min("id").alias("vehicle_id"))
     acc = acc.join(plate_ids, "license_plate", "left")
     tickets = new_ticket_rows(acc)
     taken = acc.select(F.col("slot_id").alias("id"), F.col("ts").alias("_ts"))

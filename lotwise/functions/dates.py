@@ -18,12 +18,20 @@ def as_date(d: datetime.date | str) -> datetime.date:
     return datetime.date.fromisoformat(d) if isinstance(d, str) else d
 
 
-def on_days(c: Column | str, start: datetime.date | str, end: datetime.date | str) -> Column:
+def on_days(c: Column | str, start: datetime.date | str | None,
+            end: datetime.date | str | None) -> Column:
     """``start <= to_date(c) <= end``, written as a timestamp range.
 
     A bare comparison on the column reaches the Parquet reader as pushed
-    filters, which a function of the column would not.
+    filters, which a function of the column would not. A bound may be None.
     """
+    if start is None and end is None:
+        return _col(c).isNotNull()
+    if end is None:
+        return _col(c) >= ntz(datetime.datetime.combine(as_date(start), datetime.time()))
+    if start is None:
+        return _col(c) < ntz(datetime.datetime.combine(
+            as_date(end) + datetime.timedelta(days=1), datetime.time()))
     lo = datetime.datetime.combine(as_date(start), datetime.time())
     hi = datetime.datetime.combine(as_date(end) + datetime.timedelta(days=1), datetime.time())
     return (_col(c) >= ntz(lo)) & (_col(c) < ntz(hi))

@@ -96,7 +96,7 @@ def apply_slot_replay(t: Tables, log: DataFrame, statuses_before: DataFrame | No
     acc_cmds = cmds.join(accepted, "command_id")
     check_ins = acc_cmds.where(F.col("kind") == "check_in")
     vehicles = upsert_from(t["vehicles"], check_ins)
-    plate_ids = vehicles.select("license_plate", F.col("id").alias("vehicle_id"))
+    plate_ids = vehicles.groupBy("license_plate").agg(F.min("id").alias("vehicle_id"))
     check_ins = (check_ins.withColumn("license_plate", F.col("fields").getItem("license_plate"))
                  .join(plate_ids, "license_plate", "left"))
     exits = priced_exits(result, t["parking_slots"]).join(

@@ -35,24 +35,16 @@ def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> Non
                 f"declared {field.dataType.simpleString()}")
 
 
-# Tables whose physical schema this process has already checked.
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def read_table(spark: SparkSession, path: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one table, verify its columns and return them in declared order.
 
-    The first read of a table in a process checks its Parquet footer against
-    the declared schema; later reads go straight to the declared schema
-    without inferring it again. The projection keeps only declared columns so
-    that column pruning reaches the scan.
+    Every read checks the table's Parquet footer, since a table may have been
+    rewritten since the last one.
     """
     declared = schema or schemas.SCHEMAS[name]
     location = table_path(path, name)
-    if (location, declared.json()) not in _CHECKED:
-        check_schema(name, spark.read.parquet(location).schema, declared)
-        _CHECKED.add((location, declared.json()))
+    check_schema(name, spark.read.parquet(location).schema, declared)
     return spark.read.schema(declared).parquet(location)
 
 
