@@ -13,22 +13,46 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Everything up to the next number outside a string, then that number.
+_NEXT_NUMBER = (r'(?s)\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\d\-]++)*+)'
+                r'(-?\d+(?:\.\d+)?(?:[eE][+\-]?\d+)?)')
+
+
 def is_json_object(c: Column | str) -> Column:
-    """True when the whole text is exactly one well-formed JSON object."""
-    v = F.trim(_col(c))
-    return F.coalesce(v.startswith("{") & v.endswith("}") & F.try_parse_json(v).isNotNull(),
-                      F.lit(False))
+    """True when the whole text is exactly one well-formed JSON object.
+
+    The parser ignores what follows a complete value, so the text is parsed as
+    the first of two array items: only a single value leaves the zero second.
+    """
+    v = F.regexp_replace(_col(c), r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
+    pair = F.try_parse_json(F.concat(F.lit("["), v, F.lit(",0]")))
+    return F.coalesce(v.startswith("{") & v.endswith("}")
+                      & (F.try_variant_get(pair, "$[1]", "int") == 0), F.lit(False))
+
+
+def number_texts(c: Column | str) -> Column:
+    """Map of top-level keys to value text with every number spelled as in the JSON text.
+
+    Numbers inside nested values come back quoted; use those from elsewhere.
+    """
+    return F.from_json(F.regexp_replace(_col(c), _NEXT_NUMBER, '$1"$2"'), FIELDS_TYPE)
 
 
 def parse_object(c: Column | str) -> Column:
     """Map of top-level keys to value text, or null when the text is not one JSON object.
 
-    Strings keep their text, numbers and booleans their JSON text, nested
-    values their JSON text and a JSON null becomes null.
+    Strings keep their text, nested values their JSON text and a JSON null
+    becomes null. Numbers keep their value but not always their spelling.
     """
     return F.when(is_json_object(c), F.from_json(_col(c), FIELDS_TYPE))
 
 
+def with_number_texts(fields: Column, spelled: Column) -> Column:
+    """A parsed object's ``fields`` with numbers spelled as in :func:`number_texts`."""
+    return F.transform_values(fields, lambda k, v: F.when(v.rlike(r"^-?\d"), spelled[k])
+                              .otherwise(v))
+
+
 def without_secret_keys(m: Column) -> Column:
     """Drop every key that contains 'password' in any case."""
     return F.map_filter(m, lambda k, _: ~F.lower(k).contains("password"))

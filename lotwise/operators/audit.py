@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.billing import ntz
 from lotwise.functions.dates import on_days
-from lotwise.functions.json import is_json_object, parse_object, secret_keys
+from lotwise.functions.json import (is_json_object, number_texts, parse_object, secret_keys,
+                                    with_number_texts)
 
 Tables = dict[str, DataFrame]
 
@@ -53,10 +54,10 @@ def top_actions(t: Tables, k: int = 10) -> DataFrame:
 
 
 def _json_text_map(c: str):
-    """Top-level key to the value's JSON text, for objects only."""
-    return F.when(is_json_object(c),
-                  F.transform_values(F.from_json(F.col(c), "map<string,variant>"),
-                                     lambda _, v: F.to_json(v)))
+    """Top-level key to the value's JSON text (numbers as spelled there), for objects only."""
+    typed = F.transform_values(F.from_json(F.col(c), "map<string,variant>"),
+                               lambda _, v: F.to_json(v))
+    return F.when(is_json_object(c), with_number_texts(typed, number_texts(c)))
 
 
 def _unquote(json_text):

@@ -1,12 +1,12 @@
 """Apply one day's command log of every kind to the tables and write the next snapshot.
 
 Families of commands are applied in a fixed order, each on the tables the
-previous family produced: staff changes, slot administration, the slot
-replay, then cash-drawer shifts. Slot additions and edits are decided first
-and then ride through the per-slot fold as timed events beside the
-check-ins, check-outs and status overrides, so a slot's status follows the
-day's commands in time order. Audit rows of every accepted command are
-appended last.
+previous family produced: staff additions and edits, slot administration, the
+slot replay, cash-drawer shifts and, last, staff deletions, so a forced delete
+also removes what the account recorded earlier that day. Slot additions and
+edits are decided first and then ride through the per-slot fold as timed events beside the
+check-ins, check-outs and status overrides, so a slot's status and the rate
+an exit pays follow the day's commands in time order.
 
 Restart safety: every run writes into a fresh attempt folder of the
 snapshot, and the snapshot is committed only after every table is written,
@@ -67,29 +67,32 @@ def slot_events(added: DataFrame, updated: DataFrame) -> DataFrame:
         return (result.where("accepted").select(
             F.col("slot_id"), "command_id", F.lit(kind).alias("kind"), "ts",
             F.lit(None).cast("long").alias("ticket_id"), status.alias("new_status"),
-            F.lit(None).cast("string").alias("static_reason")))
+            F.lit(None).cast("string").alias("static_reason"), "hourly_rate"))
     return (events(added, "add_slot", F.lit("vacant"))
             .unionByName(events(updated, "update_slot", F.col("status"))))
 
 
-def apply_slot_replay(t: Tables, log: DataFrame, statuses_before: DataFrame | None = None,
-                      events: DataFrame | None = None) -> tuple[Tables, DataFrame, DataFrame]:
+def apply_slot_replay(t: Tables, log: DataFrame, slots_before: DataFrame | None = None,
+                      events: DataFrame | None = None,
+                      needs_rate: bool = False) -> tuple[Tables, DataFrame, DataFrame]:
     """Tables after the slot replay, its per-command result and its audit rows.
 
-    ``statuses_before`` (slot id and status before the day's slot edits) and
+    ``slots_before`` (slot id, status and rate before the day's slot edits) and
     ``events`` (accepted slot additions and edits, from :func:`slot_events`)
-    let edits and check-ins of one day apply in their time order.
+    let edits, check-ins and exits of one day apply in their time order.
+    With ``needs_rate``, exits from slots without a rate are refused;
+    otherwise they close the ticket without an amount and add no payment.
     """
     cmds = commands(log, SLOT_KINDS)
     parsed = parse_slot_commands(cmds)
     if events is not None:
         parsed = parsed.unionByName(events.withColumnRenamed("slot_id", "body_slot"),
                                     allowMissingColumns=True)
-    routes = ticket_routes(t["parking_tickets"], cmds.where(F.col("kind") == "check_in"))
+    routes = ticket_routes(t["parking_tickets"], cmds)
     start = initial_state(t["parking_slots"], t["parking_tickets"])
-    if statuses_before is not None:
-        start = SlotState(statuses_before, start.open_tickets)
-    outcome = replay(parsed, start, routes)
+    if slots_before is not None:
+        start = SlotState(slots_before, start.open_tickets)
+    outcome = replay(parsed, start, routes, needs_rate=needs_rate)
     result = outcome.result.where(F.col("kind").isin(SLOT_KINDS))
     accepted = result.where("accepted").select("command_id", "slot_id", "ticket_id",
                                               "check_in_time")
@@ -99,7 +102,7 @@ def apply_slot_replay(t: Tables, log: DataFrame, statuses_before: DataFrame | No
     plate_ids = vehicles.groupBy("license_plate").agg(F.min("id").alias("vehicle_id"))
     check_ins = (check_ins.withColumn("license_plate", F.col("fields").getItem("license_plate"))
                  .join(plate_ids, "license_plate", "left"))
-    exits = priced_exits(result, t["parking_slots"]).join(
+    exits = priced_exits(result).join(
         cmds.select("command_id", "actor_id", "fields"), "command_id")
     tickets = close_tickets(t["parking_tickets"].unionByName(new_ticket_rows(check_ins)), exits)
     statuses = outcome.state.slots.select(F.col("slot_id").alias("id"),
@@ -114,7 +117,8 @@ def apply_slot_replay(t: Tables, log: DataFrame, statuses_before: DataFrame | No
     new_tables = dict(t)
     new_tables.update({
         "parking_tickets": tickets,
-        "payments": t["payments"].unionByName(payment_rows(exits)),
+        "payments": t["payments"].unionByName(
+            payment_rows(exits.where(F.col("total_amount").isNotNull()))),
         "vehicles": vehicles,
         "drivers": t["drivers"].unionByName(drivers_from(check_ins)),
         "parking_slots": slots,
@@ -168,11 +172,11 @@ def apply_command_batch(spark: SparkSession, t: Tables, log: DataFrame, day,
     tables = dict(t)
     audits, summaries = [], []
 
-    statuses_before = t["parking_slots"].select(F.col("id").alias("slot_id"), "status")
+    slots_before = t["parking_slots"].select(F.col("id").alias("slot_id"), "status",
+                                             "hourly_rate")
     results = {}
     for op, kind in ((user_changes.add_users, "add_user"),
                      (user_changes.update_users, "update_user"),
-                     (user_changes.delete_users, "delete_user"),
                      (slot_changes.add_slots, "add_slot"),
                      (slot_changes.update_slots, "update_slot")):
         change = op(tables, day_log)
@@ -186,7 +190,8 @@ def apply_command_batch(spark: SparkSession, t: Tables, log: DataFrame, day,
                                      "command_id")
     events = slot_events(added, results["update_slot"].join(
         commands(day_log, "update_slot").select("command_id", "ts"), "command_id"))
-    tables, result, audit = apply_slot_replay(tables, day_log, statuses_before, events)
+    tables, result, audit = apply_slot_replay(tables, day_log, slots_before, events,
+                                              needs_rate=True)
     tables = _cut(tables, ["parking_tickets", "payments", "vehicles", "drivers", "parking_slots"])
     audits.append(audit)
     for kind in SLOT_KINDS:
@@ -202,6 +207,12 @@ def apply_command_batch(spark: SparkSession, t: Tables, log: DataFrame, day,
     audit_cols = [f.name for f in SCHEMAS["audit_logs"].fields]
     new_audit = reduce(DataFrame.unionByName, [a.select(*audit_cols) for a in audits])
     tables["audit_logs"] = tables["audit_logs"].unionByName(new_audit)
+    tables = _cut(tables, ["shifts", "audit_logs"])
+
+    deleted = user_changes.delete_users(tables, day_log)
+    tables.update(deleted.tables)
+    tables["audit_logs"] = tables["audit_logs"].unionByName(deleted.audit.select(*audit_cols))
+    summaries.append(_summary(deleted.result, "delete_user"))
 
     for name in TABLES:
         cols = [f.name for f in SCHEMAS[name].fields]

@@ -436,6 +436,13 @@ def _written(spark, change, label):
     return change.result
 
 
+def _appended(spark, t, name, rows):
+    """Write table ``name`` with ``rows`` appended to a fresh folder; return the new rows."""
+    from lotwise.changes.common import ChangeSet
+    table = t[name].unionByName(rows, allowMissingColumns=True)
+    return _written(spark, ChangeSet(rows, {name: table}), f"append_{name}")
+
+
 def _with_log(spark, path, *names):
     from lotwise.sources.tables import read_command_log
     t = _tables(spark, path, *names)
@@ -489,7 +496,9 @@ def provision_slot_layout(spark, path):
     """The default layout, created only for an empty slot table."""
     from lotwise.changes import slots
     t = _tables(spark, path, "parking_slots")
-    return slots.provision_slot_layout(spark, t["parking_slots"])
+    new = slots.provision_slot_layout(spark, t["parking_slots"])
+    _appended(spark, t, "parking_slots", slots.numbered_slots(new, CLOSE_OF_HISTORY))
+    return new
 
 
 def open_shifts(spark, path):
@@ -523,28 +532,37 @@ def apply_check_outs(spark, path):
 def upsert_vehicles(spark, path):
     """The vehicles table after every check-in body's plate is upserted."""
     from lotwise.changes import stays
-    return stays.upsert_vehicles(*_with_log(spark, path, "vehicles"))
+    from lotwise.changes.common import ChangeSet
+    vehicles = stays.upsert_vehicles(*_with_log(spark, path, "vehicles"))
+    return _written(spark, ChangeSet(vehicles, {"vehicles": vehicles}), "upsert_vehicles")
 
 
 def append_drivers(spark, path):
-    """One new driver row per check-in command."""
+    """One new driver row per check-in command, appended to the drivers table."""
     from lotwise.changes import stays
-    return stays.append_drivers(*_with_log(spark, path))
+    t, log = _with_log(spark, path, "drivers")
+    return _appended(spark, t, "drivers", stays.append_drivers(t, log))
 
 
 def append_audit_entries(spark, path):
-    """The audit rows the command log adds, passwords removed."""
+    """The audit rows the command log adds, passwords removed, appended to the audit trail."""
     from lotwise.changes import audit as audit_changes
-    _, log = _with_log(spark, path)
-    return audit_changes.append_audit_entries(log)
+    t, log = _with_log(spark, path, "audit_logs")
+    return _appended(spark, t, "audit_logs", audit_changes.append_audit_entries(log))
 
 
 def replay_slot_commands(spark, path):
     """Check-ins, check-outs and status overrides replayed in time order."""
-    from lotwise.changes import replay
-    t, log = _with_log(spark, path, "parking_slots", "parking_tickets")
-    out = replay.replay_slot_commands(t, log).result
-    return out.select("command_id", "kind", "slot_id", "accepted", "slot_status_after")
+    from lotwise.changes.common import ChangeSet, rejects_of
+    from lotwise.changes.replay import SLOT_KINDS
+    from lotwise.plans.batch import apply_slot_replay
+    from lotwise.sources.commands import commands
+    names = ["parking_slots", "parking_tickets", "payments", "vehicles", "drivers"]
+    t, log = _with_log(spark, path, *names)
+    tables, result, audit_rows = apply_slot_replay(t, log)
+    rejects = rejects_of(result, commands(log, SLOT_KINDS))
+    out = result.select("command_id", "kind", "slot_id", "accepted", "slot_status_after")
+    return _written(spark, ChangeSet(out, tables, audit_rows, rejects), "replay")
 
 
 def ingest_command_log(spark, path):

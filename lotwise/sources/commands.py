@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.json import is_json_object, parse_object
+from lotwise.functions.json import (is_json_object, number_texts, parse_object,
+                                    with_number_texts)
 
 # How long after its own time a command may arrive and still be applied.
 LATE_AFTER_MINUTES = 10
@@ -39,7 +40,7 @@ def ingest(log: DataFrame) -> DataFrame:
     return (merged
             .withColumn("late", late)
             .withColumn("body_ok", is_json_object("body"))
-            .withColumn("fields", parse_object("body")))
+            .withColumn("fields", with_number_texts(parse_object("body"), number_texts("body"))))
 
 
 def commands(log: DataFrame, kinds: list[str] | str) -> DataFrame:

@@ -64,3 +64,60 @@ def test_an_uncommitted_snapshot_is_not_read(spark):
     with pytest.raises(FileNotFoundError):
         batch.read_snapshot(spark, folder)
     assert batch.committed_attempt(spark, folder) is None
+
+
+def test_exits_pay_the_rate_in_force_and_need_one(spark):
+    from decimal import Decimal
+
+    from tests.commands import log
+    from tests.fixtures import build
+
+    t = build(spark)
+    t["parking_slots"] = t["parking_slots"].withColumn(
+        "hourly_rate", F.when(F.col("id") != 2, F.col("hourly_rate")))
+    edit = {"slot_id": 4, "slot_number": "V01", "slot_name": "VIP Slot 1", "slot_type": "vip",
+            "hourly_rate": "99.00", "daily_rate": "80.00", "status": "vacant"}
+    cmds = log(spark, [
+        (100, 0, 2, "check_in", {"slot_id": 4, "license_plate": "NEW-1", "driver_name": "Dee"}),
+        (101, 30, 2, "check_out", {"ticket_id": 100, "payment_method": "cash"}),
+        (102, 40, 1, "update_slot", edit),
+        (103, 50, 2, "check_in", {"slot_id": 4, "license_plate": "NEW-1", "driver_name": "Dee"}),
+        (104, 60, 2, "check_out", {"ticket_id": 103, "payment_method": "cash"}),
+        (105, 5, 2, "check_in", {"slot_id": 2, "license_plate": "NEW-2", "driver_name": "Eve"}),
+        (106, 60, 2, "check_out", {"ticket_id": 105, "payment_method": "cash"}),
+    ])
+    folder = tempfile.mkdtemp(prefix="lotwise-rates-") + "/day"
+    batch.apply_command_batch(spark, t, cmds, "2024-04-01", folder)
+    snap = batch.read_snapshot(spark, folder)
+    paid = {r.ticket_id: r.amount for r in snap["payments"].where("id > 100").collect()}
+    assert paid == {100: Decimal("8.00"), 103: Decimal("99.00")}
+    assert snap["parking_tickets"].where("id = 105").first().payment_status == "pending"
+
+
+def test_a_forced_delete_removes_what_the_account_recorded_that_day(spark):
+    from tests.commands import log
+    from tests.fixtures import build
+
+    t = build(spark)
+    cmds = log(spark, [
+        (100, 0, 3, "check_in", {"slot_id": 4, "license_plate": "NEW-1", "driver_name": "Dee"}),
+        (101, 30, 1, "delete_user", {"user_id": 3, "force_delete": True}),
+        (102, 40, 1, "delete_user", {"user_id": 2, "force_delete": True}),
+    ])
+    folder = tempfile.mkdtemp(prefix="lotwise-deleted-") + "/day"
+    batch.apply_command_batch(spark, t, cmds, "2024-04-01", folder)
+    snap = batch.read_snapshot(spark, folder)
+    assert snap["parking_tickets"].count() == snap["payments"].count() == 0
+    assert sorted(r.user_id for r in snap["audit_logs"].collect()) == [1, 1]
+
+
+def test_a_payment_two_forced_deletes_share_is_counted_once(spark):
+    from lotwise.changes.users import delete_users
+    from tests.commands import log
+    from tests.fixtures import build
+
+    cmds = log(spark, [(101, 30, 1, "delete_user", {"user_id": 3, "force_delete": True}),
+                       (102, 40, 1, "delete_user", {"user_id": 2, "force_delete": True})])
+    got = {r.command_id: r.payments_removed for r in delete_users(build(spark), cmds)
+           .result.collect()}
+    assert got == {101: 3, 102: 1}

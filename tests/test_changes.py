@@ -204,7 +204,9 @@ def test_a_busy_slot_streams_through_the_fold_in_time_order(spark):
     parsed = spark.createDataFrame(rows, "command_id long, kind string, ts timestamp_ntz, "
                                          "ticket_id long, body_slot long, new_status string, "
                                          "static_reason string").repartition(16)
-    state = replay.SlotState(spark.createDataFrame([(1, "vacant")], "slot_id long, status string"),
+    slots = spark.createDataFrame([(1, "vacant", None)],
+                                  "slot_id long, status string, hourly_rate decimal(10,2)")
+    state = replay.SlotState(slots,
                              spark.createDataFrame([], "ticket_id long, slot_id long, "
                                                        "check_in_time timestamp_ntz"))
     routes = parsed.where("kind = 'check_in'").select(F.col("command_id").alias("ticket_id"),
@@ -214,6 +216,6 @@ def test_a_busy_slot_streams_through_the_fold_in_time_order(spark):
     try:
         outcome = replay.replay(parsed, state, routes)
         assert outcome.result.where("accepted").count() == n
-        assert [tuple(r) for r in outcome.state.slots.collect()] == [(1, "vacant")]
+        assert [tuple(r) for r in outcome.state.slots.collect()] == [(1, "vacant", None)]
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
