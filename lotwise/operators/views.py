@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.billing import billed_hours, duration_hours, fee, ntz
 from lotwise.functions.dates import on_days
+from lotwise.functions.text import elapsed
 
 Tables = dict[str, DataFrame]
 
@@ -210,6 +211,48 @@ def paid_without_payment(t: Tables) -> DataFrame:
                       "total_amount"))
 
 
+def slot_board(t: Tables, as_of) -> DataFrame:
+    """Every slot with the vehicle parked on it at ``as_of`` and for how long.
+
+    The vehicle is that of the slot's newest open ticket. ``agrees`` is false
+    where the stored status says occupied and no ticket is open, or the reverse.
+    """
+    parked = (t["parking_tickets"]
+              .where((F.col("payment_status") == "pending") & (F.col("check_in_time") <= ntz(as_of)))
+              .groupBy("slot_id")
+              .agg(F.count(F.lit(1)).alias("open_tickets"),
+                   F.max(F.struct("check_in_time", "id", "vehicle_id")).alias("newest")))
+    plates = t["vehicles"].select(F.col("id").alias("vehicle_id"), "license_plate")
+    # Grouped again because an imported vehicle id may occur twice.
+    parked = (parked.select("slot_id", "open_tickets", F.col("newest.id").alias("ticket_id"),
+                            "newest.check_in_time", "newest.vehicle_id")
+              .join(plates, "vehicle_id", "left")
+              .groupBy("slot_id", "open_tickets", "ticket_id", "check_in_time")
+              .agg(F.min("license_plate").alias("license_plate")))
+    occupied = F.coalesce(F.col("status") == "occupied", F.lit(False))
+    return (t["parking_slots"].withColumnRenamed("id", "slot_id").join(parked, "slot_id", "left")
+            .select("slot_id", "slot_number", "status",
+                    F.coalesce("open_tickets", F.lit(0)).alias("open_tickets"), "ticket_id",
+                    "license_plate", elapsed("check_in_time", ntz(as_of), short=True).alias("parked"),
+                    (occupied == F.col("ticket_id").isNotNull()).alias("agrees")))
+
+
+SLOT_BOARD_SQL = """
+WITH parked AS (
+    SELECT *, count(*) OVER (PARTITION BY slot_id) AS n,
+           (epoch_us(TIMESTAMP '{as_of}') - epoch_us(check_in_time)) // 60000000 AS minutes
+    FROM parking_tickets WHERE payment_status = 'pending' AND check_in_time <= TIMESTAMP '{as_of}'
+    QUALIFY row_number() OVER (PARTITION BY slot_id ORDER BY check_in_time DESC, id DESC,
+                               vehicle_id DESC NULLS LAST) = 1)
+SELECT s.id AS slot_id, s.slot_number, s.status, coalesce(p.n, 0) AS open_tickets,
+       p.id AS ticket_id,
+       (SELECT min(v.license_plate) FROM vehicles v WHERE v.id = p.vehicle_id) AS license_plate,
+       CASE WHEN p.minutes < 60 THEN p.minutes || 'm'
+            ELSE (p.minutes // 60) || 'h ' || (p.minutes % 60) || 'm' END AS parked,
+       (s.status IS NOT DISTINCT FROM 'occupied') = (p.id IS NOT NULL) AS agrees
+FROM parking_slots s LEFT JOIN parked p ON p.slot_id = s.id
+"""
+
 LIST_SLOTS_SQL = """
 SELECT id, slot_number, slot_name, status, slot_type, hourly_rate, daily_rate, created_at
 FROM parking_slots

@@ -685,3 +685,19 @@ def slot_turnover(spark, path):
     """Per slot and day: stays, mean stay, occupied and idle hours."""
     t = _tables(spark, path, "parking_tickets", "parking_slots")
     return analytics.slot_turnover(t, PERIOD_START, PERIOD_END)
+
+
+def receipt_gaps(spark, path):
+    """Paid tickets whose first payment is dated outside their time on the slot."""
+    return billing.receipt_gaps(_tables(spark, path, "parking_tickets", "payments"))
+
+
+def slot_board(spark, path):
+    """Every slot with the vehicle on it, and whether its status agrees with its tickets."""
+    t = _tables(spark, path, "parking_slots", "parking_tickets", "vehicles")
+    return views.slot_board(t, CLOSE_OF_HISTORY)
+
+
+def compare_tariffs(spark, path):
+    """Revenue per month and slot type by the hour, and with the daily rate as a cap."""
+    return analytics.compare_tariffs(_tables(spark, path, "parking_tickets", "parking_slots"))
