@@ -40,8 +40,8 @@ def _hasher():
 def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
     """Log odds of each bucket in good text against all text, from counts over all documents.
 
-    Counts leave each task as one row for each bucket and are summed by Spark;
-    the caller gets ``BUCKETS`` rows.
+    Counts leave each task as one row for each bucket it saw and are summed by
+    Spark; the caller gets ``BUCKETS`` rows at most.
     """
     marked = docs.select("doc_id", "text").join(
         as_small_side(saved(good.select("doc_id", F.lit(True).alias("good")).distinct(), "good")),
@@ -51,11 +51,10 @@ def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
         buckets, counts = _hasher(), np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
             for text, is_good in zip(batch["text"], batch["good"].to_pylist()):
-                found = np.bincount(buckets(text.as_py()), minlength=BUCKETS)
-                counts[0] += found
-                if is_good:
-                    counts[1] += found
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), *map(pa.array, counts)],
+                np.add.at(counts[int(is_good)], buckets(text.as_py()), 1)
+        n_all = counts.sum(0)
+        seen = np.flatnonzero(n_all)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, n_all[seen], counts[1][seen])],
                                          ["bucket", "n_all", "n_good"])
 
     rows = (marked.mapInArrow(count, "bucket long, n_all long, n_good long")
@@ -93,8 +92,10 @@ def sample_like(docs: DataFrame, good: DataFrame, share: float, seed: int = 5) -
 
     uniform = ((F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + F.lit(0.5))
                / F.lit(float(1 << 53)))
-    drawn = (map_texts(docs, make, "log_weight double").where("log_weight is not null")
-             .withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)))
+    # Saved because the range sort reads its input twice.
+    weighed = saved(map_texts(docs, make, "log_weight double").where("log_weight is not null"),
+                    "weights")
+    drawn = (weighed.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)))
              .withColumn("one", F.lit(1)))
     ranked = with_total_before(drawn, [], [F.col("draw").desc(), F.col("doc_id")], "one", "rank")
     wanted = round(docs.count() * share)
