@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,59 +10,98 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.llm.common import chunk_pairs, saved
+from lotwise.llm.common import as_small_side, chunk_pairs, saved
 from lotwise.llm.components import components
 from lotwise.llm.vectors import matrix, unit, usable_vectors
 
 THRESHOLD = 0.95
-# Neighbours in a vector's list; a list that is full of links is enlarged at the end.
+# Neighbours in each of a vector's two lists.
 LIST = 8
-# Random partitions from which the first lists come, and vectors in a part.
+# Random partitions dealt at once, and vectors in a part.
 PARTITIONS = 4
 PART = 256
 # Vectors that meet at once around a common neighbour, and in a chunk of a component.
 MEETING = 64
 CHUNK = 1_000
-# The graph is refined until this share of the audited links is found, or so many times.
+# The graph is refined until this share of the audited links is found.
 RECALL = 0.995
-ROUNDS = 6
 AUDITED = 500
 
 
-def _meetings(groups: DataFrame, best: int) -> DataFrame:
-    """Nearest ``best`` others of each vector among those it meets: (vec_id, other, score)."""
+def _reached(linked: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Least root that each vector reaches over the links of a symmetric matrix."""
+    while True:
+        least = np.where(linked, roots[None, :], np.iinfo(np.int64).max).min(1)
+        if (least >= roots).all():
+            return roots
+        roots = np.minimum(roots, least)
+
+
+def _meetings(groups: DataFrame, best: int, threshold: float) -> DataFrame:
+    """What vectors find when they meet: (vec_id, other, score).
+
+    Each finds its ``best`` nearest others in its own component and as many
+    outside it. Rows without a score are pairs of roots that links connect, so
+    no link between two that met is lost, however full the lists are.
+    """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for members in batch["members"]:
                 members = members.values
-                ids, rows = members.field("vec_id").to_numpy(), unit(matrix(
-                    members.field("embedding")))
+                ids, roots = (members.field(x).to_numpy() for x in ("vec_id", "root"))
+                rows = unit(matrix(members.field("embedding")))
                 close = rows @ rows.T
                 close[ids[:, None] == ids[None, :]] = -2
+                linked, joined = close >= threshold, roots
+                if linked.any():
+                    joined = _reached(linked | (roots[:, None] == roots[None, :]), roots)
+                    moved = joined != roots
+                    out.append((roots[moved], joined[moved], np.full(moved.sum(), np.nan)))
+                inside = joined[:, None] == joined[None, :]
                 n = min(best, len(ids) - 1)
-                others = np.argpartition(-close, n - 1, axis=1)[:, :n]
-                out.append((np.repeat(ids, n), ids[others].ravel(),
-                            np.take_along_axis(close, others, 1).ravel()))
+                for side in (inside, ~inside):
+                    near = np.where(side, close, -2)
+                    others = np.argpartition(-near, n - 1, axis=1)[:, :n]
+                    score = np.take_along_axis(near, others, 1).ravel()
+                    real = score > -2
+                    out.append((np.repeat(ids, n)[real], ids[others].ravel()[real], score[real]))
             if out:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(x)) for x in zip(*out)], ["vec_id", "other", "score"])
+                    [pa.array(np.concatenate(x), from_pandas=True) for x in zip(*out)],
+                    ["vec_id", "other", "score"])
 
     return (groups.where(F.size("members") > 1).select("members")
-            .mapInArrow(meet, "vec_id long, other long, score double").where("score > -2"))
+            .mapInArrow(meet, "vec_id long, other long, score double"))
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add ``root``, the component of ``vec_id``; a vector without links is its own."""
+    return (rows.join(as_small_side(roots.withColumnRenamed("node", "vec_id")), "vec_id", "left")
+            .withColumn("root", F.coalesce("root", "vec_id")))
+
+
+def _lists(found: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``LIST`` nearest others of each vector in its component, and as many outside it."""
+    others = roots.select(F.col("node").alias("other"), F.col("root").alias("other_root"))
+    order = Window.partitionBy("vec_id", "inside").orderBy(F.desc("score"), "other")
+    return saved(_with_roots(found.groupBy("vec_id", "other").agg(F.max("score").alias("score")),
+                             roots)
+                 .join(as_small_side(others), "other", "left")
+                 .withColumn("inside", F.col("root") == F.coalesce("other_root", "other"))
+                 .withColumn("n", F.row_number().over(order)).where(F.col("n") <= LIST)
+                 .select("vec_id", "other", "score"), "graph")
 
 
-def _lists(found: DataFrame) -> DataFrame:
-    """The ``LIST`` best neighbours of each vector."""
-    order = Window.partitionBy("vec_id").orderBy(F.desc("score"), "other")
-    return saved(found.groupBy("vec_id", "other").agg(F.max("score").alias("score"))
-                 .withColumn("n", F.row_number().over(order)).where(F.col("n") <= LIST).drop("n"),
-                 "graph")
+def _united(roots: DataFrame, found: DataFrame) -> DataFrame:
+    """``roots`` after the links that were found."""
+    return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
+        found.where("score is null").select(F.col("vec_id").alias("a"), F.col("other").alias("b"))))
 
 
-def _first_lists(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    """Neighbours of vectors that lie on the same sides of some random planes."""
+def _dealt(vectors: DataFrame, roots: DataFrame, count: int, seed: int) -> DataFrame:
+    """Groups of vectors that lie on the same sides of some random planes."""
     bits = max(0, int(np.ceil(np.log2(max(count, 1) / PART))))
 
     @F.pandas_udf("array<long>")
@@ -73,26 +113,25 @@ def _first_lists(vectors: DataFrame, count: int, seed: int) -> DataFrame:
         above = np.einsum("nd,pdb->npb", rows, planes) > 0
         return pd.Series(list((above << np.arange(bits)).sum(2)))
 
-    dealt = saved(vectors.select("vec_id", "embedding",
-                                 F.posexplode(sides("embedding")).alias("partition", "side")),
-                  "sides")
+    dealt = saved(_with_roots(vectors, roots).select(
+        "vec_id", "root", "embedding", F.posexplode(sides("embedding")).alias("partition", "side")),
+        "sides")
     parts = dealt.groupBy("partition", "side").agg(
         F.ceil(F.count("*") / F.lit(2 * PART)).alias("parts"))
-    return _lists(_meetings(
-        dealt.join(parts, ["partition", "side"])
-        .groupBy("partition", "side", F.pmod(F.xxhash64("vec_id", "partition"), "parts"))
-        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("members")), LIST))
+    return (dealt.join(parts, ["partition", "side"])
+            .groupBy("partition", "side", F.pmod(F.xxhash64("vec_id", "partition", F.lit(seed)),
+                                                 "parts"))
+            .agg(F.collect_list(F.struct("vec_id", "root", "embedding")).alias("members")))
 
 
-def _refined(graph: DataFrame, vectors: DataFrame, turn: int) -> DataFrame:
-    """Let the neighbours of each vector, in both directions, meet each other and itself."""
+def _around(graph: DataFrame, vectors: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """Groups of the neighbours of each vector, in both directions."""
     around = (graph.select(F.col("vec_id").alias("centre"), F.col("other").alias("vec_id"))
               .unionByName(graph.select(F.col("other").alias("centre"), "vec_id")).distinct())
     crowds = around.groupBy("centre").agg(F.ceil(F.count("*") / F.lit(MEETING)).alias("parts"))
-    groups = (around.join(crowds, "centre").join(vectors, "vec_id")
-              .groupBy("centre", F.pmod(F.xxhash64("vec_id", F.lit(turn)), "parts"))
-              .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("members")))
-    return _lists(graph.unionByName(_meetings(groups, LIST // 2)))
+    return (_with_roots(around.join(crowds, "centre"), roots).join(vectors, "vec_id")
+            .groupBy("centre", F.pmod(F.xxhash64("vec_id", F.lit(turn)), "parts"))
+            .agg(F.collect_list(F.struct("vec_id", "root", "embedding")).alias("members")))
 
 
 def _audited_recall(vectors: DataFrame, roots: DataFrame, count: int, threshold: float,
@@ -113,7 +152,8 @@ def _audited_recall(vectors: DataFrame, roots: DataFrame, count: int, threshold:
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                close = rows @ unit(matrix(batch["embedding"])).T >= threshold
+                # A little more than the threshold, at which a pair may round to either side.
+                close = rows @ unit(matrix(batch["embedding"])).T >= threshold + 1e-9
                 close &= ids[:, None] != batch["vec_id"].to_numpy()[None, :]
                 joined = close & (own[:, None] == batch["root"].to_numpy()[None, :])
                 yield pa.RecordBatch.from_arrays([pa.array([int(close.sum())]),
@@ -160,22 +200,29 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD,
     ``kept`` (whether that is its own). Vectors without a direction link with
     nothing.
 
-    Each vector has a short list of neighbours, at first from random partitions.
-    Then neighbours of a common vector meet and improve each other's lists,
-    again and again, until an audit of some vectors against all others finds
-    ``RECALL`` of their links. Linked vectors form components. In a dense group
-    the short lists are full of links and more remain; so each component's
-    vectors are compared with each other, in blocks, to count all their links.
+    Each vector has short lists of neighbours, at first from random partitions:
+    one of vectors in its own component and one of others, so that a group of
+    copies doesn't hide what lies near it. Then neighbours of a common vector
+    meet and improve each other's lists, and new partitions are dealt, again and
+    again, until an audit of some vectors against all others finds ``RECALL`` of
+    their links. All links between vectors that meet join components, whether a
+    list has room for them or not. In the end each component's vectors are
+    compared with each other, in blocks, to count all their links.
     """
     vectors = saved(usable_vectors(embeddings), "vectors")
     count = vectors.count()
-    graph = _first_lists(vectors, count, seed)
-    for turn in range(ROUNDS):
-        graph = _refined(graph, vectors, turn)
-        roots = components(graph.where(F.col("score") >= threshold)
-                           .select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
+    roots = vectors.select(F.col("vec_id").alias("node"), F.col("vec_id").alias("root")).limit(0)
+    found = saved(_meetings(_dealt(vectors, roots, count, seed), LIST, threshold), "found")
+    roots = _united(roots, found)
+    graph = _lists(found.where("score is not null"), roots)
+    for turn in itertools.count(1):
+        found = saved(_meetings(_around(graph, vectors, roots, turn), LIST // 2, threshold)
+                      .unionByName(_meetings(_dealt(vectors, roots, count, seed + turn), LIST,
+                                             threshold)), "found")
+        roots = _united(roots, found)
         if _audited_recall(vectors, roots, count, threshold, seed + turn) >= RECALL:
             break
+        graph = _lists(graph.unionByName(found.where("score is not null")), roots)
     links = _component_links(vectors, roots, threshold)
     return (embeddings.select(F.col("vec_id").cast("long"))
             .join(roots.withColumnRenamed("node", "vec_id"), "vec_id", "left")

@@ -201,6 +201,16 @@ def test_near_duplicate_vectors(spark, vectors):
     assert rows[1002].kept and rows[1002].n_links == 0
 
 
+def test_groups_of_copies_link_with_each_other(spark):
+    first = np.eye(16)[0]
+    second = 0.96 * first + np.sqrt(1 - 0.96 ** 2) * np.eye(16)[1]
+    table = spark.createDataFrame([(i, (first, second)[i % 2].tolist()) for i in range(40)],
+                                  "vec_id long, embedding array<double>")
+    rows = near_duplicate_vectors(table).collect()
+    assert {(r.n_links, r.component_id) for r in rows} == {(39, 0)}
+    assert [r.vec_id for r in rows if r.kept] == [0]
+
+
 def test_empty_tables(spark, docs, vectors):
     none = docs.limit(0)
     for made in (count_tokens(none, ["▁"]), encode_and_decode(none, MODEL), jaccard_join(none),
