@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,15 +18,14 @@ from lotwise.llm.vectors import matrix, unit, usable_vectors
 THRESHOLD = 0.95
 # Neighbours in each of a vector's two lists.
 LIST = 8
-# Random partitions dealt at once, and vectors in a part.
-PARTITIONS = 4
+# Vectors in a part of a random partition, and partitions dealt anew in each further turn.
 PART = 256
+AGAIN = 4
 # Vectors that meet at once around a common neighbour, and in a chunk of a component.
 MEETING = 64
 CHUNK = 1_000
-# The graph is refined until this share of the audited links is found.
+# Odds that a pair right at the threshold is found.
 RECALL = 0.995
-AUDITED = 500
 
 
 def _reached(linked: np.ndarray, roots: np.ndarray) -> np.ndarray:
@@ -100,28 +100,34 @@ def _united(roots: DataFrame, found: DataFrame) -> DataFrame:
         found.where("score is null").select(F.col("vec_id").alias("a"), F.col("other").alias("b"))))
 
 
-def _dealt(vectors: DataFrame, roots: DataFrame, count: int, seed: int) -> DataFrame:
-    """Groups of vectors that lie on the same sides of some random planes."""
-    bits = max(0, int(np.ceil(np.log2(max(count, 1) / PART))))
+def _dealt(vectors: DataFrame, roots: DataFrame, planes: int, partitions: int,
+           seed: int) -> tuple[DataFrame, float]:
+    """Groups of vectors that lie on the same sides of ``planes`` random planes.
+
+    Sides of many vectors are cut into parts; also returns the share of a
+    side's pairs that still meet, averaged over the vectors.
+    """
 
     @F.pandas_udf("array<long>")
     def sides(vector):
         import pandas as pd
 
         rows = np.stack(vector).astype(np.float64)
-        planes = np.random.default_rng(seed).standard_normal((PARTITIONS, rows.shape[1], bits))
-        above = np.einsum("nd,pdb->npb", rows, planes) > 0
-        return pd.Series(list((above << np.arange(bits)).sum(2)))
+        normals = np.random.default_rng(seed).standard_normal((partitions, rows.shape[1], planes))
+        above = np.einsum("nd,pdb->npb", rows, normals, optimize=True) > 0
+        return pd.Series(list((above << np.arange(planes)).sum(2)))
 
     dealt = saved(_with_roots(vectors, roots).select(
         "vec_id", "root", "embedding", F.posexplode(sides("embedding")).alias("partition", "side")),
         "sides")
-    parts = dealt.groupBy("partition", "side").agg(
-        F.ceil(F.count("*") / F.lit(2 * PART)).alias("parts"))
-    return (dealt.join(parts, ["partition", "side"])
-            .groupBy("partition", "side", F.pmod(F.xxhash64("vec_id", "partition", F.lit(seed)),
-                                                 "parts"))
-            .agg(F.collect_list(F.struct("vec_id", "root", "embedding")).alias("members")))
+    parts = saved(dealt.groupBy("partition", "side").agg(F.count("*").alias("n"))
+                  .withColumn("parts", F.ceil(F.col("n") / F.lit(2 * PART))), "parts")
+    share = parts.agg(F.sum(F.col("n") / F.col("parts")) / F.sum("n")).first()[0]
+    groups = (dealt.join(parts, ["partition", "side"])
+              .groupBy("partition", "side", F.pmod(F.xxhash64("vec_id", "partition", F.lit(seed)),
+                                                   "parts"))
+              .agg(F.collect_list(F.struct("vec_id", "root", "embedding")).alias("members")))
+    return groups, 1.0 if share is None else share
 
 
 def _around(graph: DataFrame, vectors: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
@@ -134,34 +140,11 @@ def _around(graph: DataFrame, vectors: DataFrame, roots: DataFrame, turn: int) -
             .agg(F.collect_list(F.struct("vec_id", "root", "embedding")).alias("members")))
 
 
-def _audited_recall(vectors: DataFrame, roots: DataFrame, count: int, threshold: float,
-                    seed: int) -> float:
-    """Share of the true links of some vectors whose ends are in one component.
-
-    At most about ``AUDITED`` vectors are compared with all others.
-    """
-    known = vectors.select("vec_id", "embedding").join(
-        roots.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
-        "vec_id", "embedding", F.coalesce("root", "vec_id").alias("root"))
-    some = known.sample(min(1.0, AUDITED / max(count, 1)), seed).collect()
-    if not some:
-        return 1.0
-    ids, own = (np.array([r[c] for r in some]) for c in ("vec_id", "root"))
-    rows = unit(np.array([r.embedding for r in some], np.float64))
-
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                # A little more than the threshold, at which a pair may round to either side.
-                close = rows @ unit(matrix(batch["embedding"])).T >= threshold + 1e-9
-                close &= ids[:, None] != batch["vec_id"].to_numpy()[None, :]
-                joined = close & (own[:, None] == batch["root"].to_numpy()[None, :])
-                yield pa.RecordBatch.from_arrays([pa.array([int(close.sum())]),
-                                                  pa.array([int(joined.sum())])], ["n", "found"])
-
-    total = known.mapInArrow(count_links, "n long, found long").agg(
-        F.sum("n").alias("n"), F.sum("found").alias("found")).first()
-    return total.found / total.n if total.n else 1.0
+def _tally(roots: DataFrame) -> tuple[int, int]:
+    """How many components there are, and how many unions of vectors made them."""
+    row = roots.agg(F.count_if(F.col("node") == F.col("root")),
+                    F.count_if(F.col("node") != F.col("root"))).first()
+    return row[0], row[1]
 
 
 def _component_links(vectors: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
@@ -203,26 +186,40 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD,
     Each vector has short lists of neighbours, at first from random partitions:
     one of vectors in its own component and one of others, so that a group of
     copies doesn't hide what lies near it. Then neighbours of a common vector
-    meet and improve each other's lists, and new partitions are dealt, again and
-    again, until an audit of some vectors against all others finds ``RECALL`` of
-    their links. All links between vectors that meet join components, whether a
-    list has room for them or not. In the end each component's vectors are
-    compared with each other, in blocks, to count all their links.
+    meet and improve each other's lists, and new partitions are dealt. All links
+    between vectors that meet join components, whether a list has room for them
+    or not.
+
+    This ends when two things hold. The partitions alone were enough for a pair
+    right at the threshold to meet with odds ``RECALL``; that takes more of them
+    the more vectors there are. And the last turn, whose new partitions look at
+    the whole table afresh, united hardly anything, measured against the number
+    of components, so that a huge one doesn't outweigh many small ones. In the
+    end each component's vectors are compared with each other, in blocks, to
+    count all their links.
     """
     vectors = saved(usable_vectors(embeddings), "vectors")
     count = vectors.count()
+    planes = max(0, math.ceil(math.log2(max(count, 1) / PART)))
+    odds = (1 - math.acos(threshold) / math.pi) ** planes
+    partitions = max(AGAIN, math.ceil(math.log(1 - RECALL) / math.log1p(-odds)) if odds < 1 else 1)
     roots = vectors.select(F.col("vec_id").alias("node"), F.col("vec_id").alias("root")).limit(0)
-    found = saved(_meetings(_dealt(vectors, roots, count, seed), LIST, threshold), "found")
-    roots = _united(roots, found)
-    graph = _lists(found.where("score is not null"), roots)
-    for turn in itertools.count(1):
-        found = saved(_meetings(_around(graph, vectors, roots, turn), LIST // 2, threshold)
-                      .unionByName(_meetings(_dealt(vectors, roots, count, seed + turn), LIST,
-                                             threshold)), "found")
+    graph, unions, missed = None, 0, 1.0
+    for turn in itertools.count():
+        groups, share = _dealt(vectors, roots, planes, partitions, seed + turn)
+        missed *= (1 - odds * share) ** partitions
+        found = _meetings(groups, LIST, threshold)
+        if graph is not None:
+            found = found.unionByName(_meetings(_around(graph, vectors, roots, turn), LIST // 2,
+                                                threshold))
+        found = saved(found, "found")
         roots = _united(roots, found)
-        if _audited_recall(vectors, roots, count, threshold, seed + turn) >= RECALL:
+        before, (several, unions) = unions, _tally(roots)
+        if turn and missed <= 1 - RECALL and unions - before <= (1 - RECALL) * several:
             break
-        graph = _lists(graph.unionByName(found.where("score is not null")), roots)
+        lists = found.where("score is not null")
+        graph = _lists(lists if graph is None else graph.unionByName(lists), roots)
+        partitions = AGAIN
     links = _component_links(vectors, roots, threshold)
     return (embeddings.select(F.col("vec_id").cast("long"))
             .join(roots.withColumnRenamed("node", "vec_id"), "vec_id", "left")

@@ -211,6 +211,22 @@ def test_groups_of_copies_link_with_each_other(spark):
     assert [r.vec_id for r in rows if r.kept] == [0]
 
 
+def test_rare_pairs_beside_a_large_group(spark):
+    rng = np.random.default_rng(5)
+    rows = rng.standard_normal((12_000, 32))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = rng.standard_normal((200, 32))
+    aside -= (aside * rows[:200]).sum(1, keepdims=True) * rows[:200]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    rows[200:400] = 0.951 * rows[:200] + np.sqrt(1 - 0.951 ** 2) * aside
+    rows[9_000:] = rows[9_000] + rng.standard_normal((3_000, 32)) * 0.01
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)],
+                                  "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in near_duplicate_vectors(table).collect()}
+    assert [i for i in range(200) if found[200 + i].component_id != i] == []
+    assert {found[i].n_links for i in range(9_000, 12_000)} == {2_999}
+
+
 def test_empty_tables(spark, docs, vectors):
     none = docs.limit(0)
     for made in (count_tokens(none, ["▁"]), encode_and_decode(none, MODEL), jaccard_join(none),
