@@ -15,11 +15,12 @@ from lotwise.llm.components import components
 from lotwise.llm.shingles import Shingles, choose_bands
 from lotwise.llm.similar import linked_items, shared_buckets
 
-CHARS = 8
+# Short, so that a changed word leaves most n-grams of a short line as they were.
+CHARS = 5
 THRESHOLD = 0.8
 RECALL = 0.99
 # Similarity that unrelated lines may have, through syllables and words they share.
-BACKGROUND = 0.03
+BACKGROUND = 0.04
 # Characters hashed at once.
 BLOCK = 200_000
 

@@ -122,7 +122,7 @@ def test_documents_alike(spark, docs, texts):
 def test_like_lines_stay_once(spark, docs, texts):
     lines = {(i, n): line for i, text in enumerate(texts)
              for n, line in enumerate((text or "").split("\n")) if line.strip()}
-    roots, _ = grouped({at: {x[j:j + 8] for j in range(max(1, len(x) - 7))} for at, x in lines.items()})
+    roots, _ = grouped({at: {x[j:j + 5] for j in range(max(1, len(x) - 4))} for at, x in lines.items()})
     found = dedup_lines(docs)
     assert found.columns == [c for c in docs.columns if c != "text"] + ["text", "lines_removed"]
     for row in found.collect():
@@ -133,6 +133,13 @@ def test_like_lines_stay_once(spark, docs, texts):
         assert row.text == want
 
 
+def test_short_lines_with_one_changed_word(spark):
+    line = "The car park by the river is open at night for all guests of the hotel"
+    docs = spark.createDataFrame([(1, line), (2, line.replace(" at ", " by ")), (3, line[:30])],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.lines_removed for r in dedup_lines(docs).collect()} == {1: 0, 2: 1, 3: 0}
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (40, 45), (60, 60)]
     found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
