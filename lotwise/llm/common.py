@@ -34,6 +34,22 @@ def as_small_side(table: DataFrame, size: Column | None = None) -> DataFrame:
     return F.broadcast(table) if held <= BROADCAST_ROWS else table
 
 
+def at_most(table: DataFrame, count: str, rows: int) -> Column:
+    """Condition that picks the rows of highest ``count``, ``rows`` of them or somewhat fewer.
+
+    Rows of nearly the same count (within a tenth) are picked together or not at all.
+    """
+    level = F.floor(F.log2(count) * 8)
+    sizes = dict(table.groupBy(level).count().collect())
+    held, least = 0, None
+    for at in sorted(sizes, reverse=True):
+        held += sizes[at]
+        if held > rows:
+            break
+        least = at
+    return F.lit(False) if least is None else level >= least
+
+
 def chunk_pairs(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Cells in which the members of a group meet, (bucket, low, high, members).
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.llm.hidden_markov import score_texts
 from lotwise.llm.jaccard_join import jaccard_join
 from lotwise.llm.languages import identify_languages
 from lotwise.llm.line_dedup import dedup_lines
@@ -16,9 +17,11 @@ from lotwise.llm.nearest import nearest_neighbours
 from lotwise.llm.quality import sample_like
 from lotwise.llm.sentence_pieces import encode_and_decode
 from lotwise.llm.sharding import SHARDS, place_documents
+from lotwise.llm.token_alignment import align_tokens
 from lotwise.llm.token_counts import count_tokens, model_pieces
 
 MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -97,3 +100,23 @@ def document_shards(spark, path):
 def near_duplicate_embeddings(spark, path):
     """Links and component of near copies of every vector."""
     return near_duplicate_vectors(_table(spark, path, "embeddings"))
+
+
+def aligned_tokens(spark, path):
+    """Tokens of two tokenizers aligned in every document, and how common their links are."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return align_tokens(_table(spark, path, "documents"),
+                        os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL), model_path(),
+                        keep={"groups_sha256": digest})
+
+
+def text_likelihoods(spark, path):
+    """Likelihood of every document under a model of nine tenths of them.
+
+    The other tenth, picked by a checksum of the id, is held out.
+    """
+    docs = _table(spark, path, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scored = score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
