@@ -27,13 +27,13 @@ def source_targets(sizes: DataFrame, repeats: int = REPEATS) -> DataFrame:
                                           % 3 + 1).cast("double"))
     filling = Window.orderBy("full_at", "source_key").rowsBetween(Window.unboundedPreceding, -1)
     spent, gone = (F.coalesce(F.sum(c).over(filling), F.lit(0.0)) for c in ("most", "weight"))
-    level = ((F.sum("source_size").over(everything) - spent)
-             / (F.sum("weight").over(everything) - gone))
+    level = F.try_divide(F.sum("source_size").over(everything) - spent,
+                         F.sum("weight").over(everything) - gone)
     levels = (weighed.withColumn("most", F.col("source_size") * F.lit(float(repeats)))
               .withColumn("full_at", F.col("most") / F.col("weight"))
               .withColumn("level", level))
-    unit = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(
-        everything)["level"]
+    unit = F.min(F.when(F.col("level") <= F.col("full_at"),
+                        F.struct("full_at", "source_key", "level"))).over(everything)["level"]
     return levels.select("source_key", "source_size",
                          F.least(F.col("most"), F.coalesce(unit, F.lit(0.0)) * F.col("weight"))
                          .alias("target"))

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from lotwise.llm.components import components
 from lotwise.llm.jaccard_join import jaccard_join
 from lotwise.llm.languages import identify_languages
 from lotwise.llm.line_dedup import dedup_lines
-from lotwise.llm.mixing import mix_sources
+from lotwise.llm.mixing import mix_sources, source_targets
 from lotwise.llm.near_vectors import near_duplicate_vectors
 from lotwise.llm.nearest import nearest_neighbours
 from lotwise.llm.quality import sample_like
@@ -241,3 +242,28 @@ def test_empty_tables(spark, docs, vectors):
                  sample_like(none, none, 0.5), near_duplicate_vectors(vectors[0].limit(0)),
                  nearest_neighbours(vectors[0].limit(0), vectors[0])):
         assert made.count() == 0
+
+
+def plain_targets(sizes):
+    """Targets by pouring words into the sources by weight until three times each one's size."""
+    weights = {k: i % 3 + 1 for i, k in enumerate(sorted(sizes))}
+    left, open_, targets = Fraction(sum(sizes.values())), set(sizes), {}
+    while open_:
+        unit = left / sum(weights[k] for k in open_)
+        full = {k for k in open_ if unit * weights[k] > 3 * sizes[k]}
+        if not full:
+            return targets | {k: float(unit * weights[k]) for k in open_}
+        targets |= {k: 3.0 * sizes[k] for k in full}
+        left -= sum(3 * sizes[k] for k in full)
+        open_ -= full
+    return targets
+
+
+def test_targets_of_small_and_tied_sources(spark):
+    rng = random.Random(8)
+    tables = [[1, 2], [2, 4, 1], [1], [0, 5], [0, 0], *[[rng.randint(0, 6) for _ in range(rng.randint(1, 7))]
+                                                  for _ in range(25)]]
+    for sizes in tables:
+        sizes = dict(enumerate(sizes))
+        found = source_targets(spark.createDataFrame(list(sizes.items()), "source_key int, source_size long"))
+        assert {r.source_key: r.target for r in found.collect()} == pytest.approx(plain_targets(sizes))
