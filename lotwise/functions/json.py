@@ -18,6 +18,33 @@ _NEXT_NUMBER = (r'(?s)\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\d\-]++)*+)'
                 r'(-?\d+(?:\.\d+)?(?:[eE][+\-]?\d+)?)')
 
 
+# A number as JSON spells it, and everything before it that lies outside strings.
+_SPELLED_NUMBER = (r'(?s)\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\d\-]++)*+)'
+                   r'(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+\-]?\d++)?)(?![\d.eE+\-])')
+# Marks texts that were numbers; a code point that no text may hold.
+_MARK = "\uFDD0"
+# The reader would accept these, but they aren't JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def read_objects(c: Column | str, fields: str) -> Column:
+    """Struct of a JSON object's ``fields``, null unless the whole text is one JSON object.
+
+    ``fields`` are strings or maps of strings. Strings keep their text, JSON
+    null is null, other values are JSON text with numbers spelled as given.
+    Read them through :func:`as_spelled`.
+    """
+    marked = F.regexp_replace(_col(c), _SPELLED_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    # A second item shows whether anything follows the first.
+    pair = F.from_json(F.concat(F.lit("["), marked, F.lit(",{}]")), f"array<struct<{fields}>>", _STRICT)
+    return F.when(_col(c).rlike(r"^[ \t\r\n]*\{") & (F.size(pair) == 2), F.get(pair, F.lit(0)))
+
+
+def as_spelled(value: Column) -> Column:
+    """Text of a value that :func:`read_objects` found."""
+    return F.regexp_replace(value, f'^{_MARK}|{_MARK}$|"{_MARK}|{_MARK}"', "")
+
+
 def is_json_object(c: Column | str) -> Column:
     """True when the whole text is exactly one well-formed JSON object.
 

@@ -12,6 +12,7 @@ from lotwise.functions.billing import ntz
 from lotwise.functions.dates import on_days
 from lotwise.functions.json import (is_json_object, number_texts, parse_object, secret_keys,
                                     with_number_texts)
+from lotwise.functions.secrets import without_secrets
 
 Tables = dict[str, DataFrame]
 
@@ -134,6 +135,20 @@ def purge_cutoff(as_of, days: int) -> datetime.datetime:
     return as_of - datetime.timedelta(days=days)
 
 
+def scrub_audit(logs: DataFrame) -> DataFrame:
+    """The audit trail without the passwords in its JSON images, plus ``changed``.
+
+    Keys that contain 'password' go with their values at any depth; everything
+    else stays. An image that isn't valid JSON and mentions a password becomes
+    null, since what it holds can't be told. Running it again changes nothing.
+    """
+    images = ["old_values", "new_values"]
+    scrubbed = logs.select("*", *[without_secrets(c).alias(f"_{c}") for c in images])
+    changed = [~F.col(c).eqNullSafe(F.col(f"_{c}")) for c in images]
+    return scrubbed.select(*[F.col(f"_{c}").alias(c) if c in images else c for c in logs.columns],
+                           (changed[0] | changed[1]).alias("changed"))
+
+
 def purge_audit(t: Tables, as_of, days: int = 90) -> tuple[DataFrame, DataFrame]:
     """Rows kept after dropping those strictly older than ``as_of - days``, and the counts."""
     cutoff = ntz(purge_cutoff(as_of, days))

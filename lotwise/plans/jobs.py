@@ -701,3 +701,29 @@ def slot_board(spark, path):
 def compare_tariffs(spark, path):
     """Revenue per month and slot type by the hour, and with the daily rate as a cap."""
     return analytics.compare_tariffs(_tables(spark, path, "parking_tickets", "parking_slots"))
+
+
+def repair_imported_tables(spark, path):
+    """Every value repaired or refused in imported slots, tickets, payments and shifts."""
+    from lotwise.operators.repair import repair_tables
+    from lotwise.session import new_run_dir
+    t = _tables(spark, path, "parking_slots", "parking_tickets", "payments", "shifts")
+    return repair_tables(t, CLOSE_OF_HISTORY, new_run_dir(spark, "repair"))
+
+
+def merge_duplicate_vehicles(spark, path):
+    """One row per real vehicle, whatever spellings its plate was recorded under."""
+    from lotwise.changes import vehicles
+    from lotwise.session import new_run_dir
+    t = _tables(spark, path, "vehicles", "parking_tickets")
+    return vehicles.merge_duplicate_vehicles(t["vehicles"], t["parking_tickets"],
+                                             new_run_dir(spark, "vehicles"))
+
+
+def scrub_audit_secrets(spark, path):
+    """The audit trail without the passwords that its JSON images carry."""
+    from lotwise.session import new_run_dir
+    logs = audit.scrub_audit(_tables(spark, path, "audit_logs")["audit_logs"])
+    out = new_run_dir(spark, "scrubbed") + "/audit_logs.parquet"
+    logs.write.parquet(out)
+    return spark.read.schema(logs.schema).parquet(out)

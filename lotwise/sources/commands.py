@@ -7,11 +7,11 @@ command id and content), so every consumer first merges them to one command.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.json import (is_json_object, number_texts, parse_object,
-                                    with_number_texts)
+from lotwise.functions.json import (as_spelled, is_json_object, number_texts, parse_object,
+                                    read_objects, with_number_texts)
 
 # How long after its own time a command may arrive and still be applied.
 LATE_AFTER_MINUTES = 10
@@ -72,21 +72,21 @@ def present(name: str) -> Column:
     return text(name).isNotNull()
 
 
-def number(name: str, type_: str = "decimal(18,2)") -> Column:
-    """Numeric field: a number or numeric string; null when missing or not a number."""
+def number(name: str, type_: str = "decimal(10,2)") -> Column:
+    """Numeric field: a number or numeric string; null when missing, not a number or too large."""
     return F.regexp_replace(text(name), r"^\s+|\s+$", "").try_cast(type_)
 
 
 def ident(name: str) -> Column:
-    """An id field as bigint; '27', 27 and 27.0 all give 27."""
+    """An id field as bigint; '27', 27 and 27.0 all give 27, a number too large for an id null."""
     v = F.regexp_replace(text(name), r"^\s+|\s+$", "")
     whole = v.try_cast("bigint")
     dec = v.try_cast("decimal(38,6)")
-    return F.coalesce(whole, F.when(dec == F.floor(dec), dec.cast("bigint")))
+    return F.coalesce(whole, F.when(dec == F.floor(dec), dec.try_cast("bigint")))
 
 
-def not_a_number(name: str, type_: str = "decimal(18,2)") -> Column:
-    """Present but not numeric."""
+def not_a_number(name: str, type_: str = "decimal(10,2)") -> Column:
+    """Present but not numeric, or too large for ``type_``."""
     return present(name) & number(name, type_).isNull()
 
 
@@ -115,28 +115,45 @@ def write_ingested(ingested: DataFrame, folder: str) -> None:
      .write.parquet(f"{folder}/_quarantine"))
 
 
-def read_command_lines(spark, path: str, corrupt: str = "_corrupt_record"):
-    """Commands kept as JSON lines (one envelope per line), typed by an explicit schema.
+def intake_lines(lines: DataFrame) -> DataFrame:
+    """Commands delivered as text lines, one JSON object each: one row per distinct line.
 
-    Lines that do not parse keep their raw text in ``corrupt`` and go to the
-    rejects; the rest are command-log rows whose ``body`` is the JSON text of
-    the line's ``body`` object.
+    ``lines`` has one column of text. A line holds ``command_id``, ``ts``
+    (microseconds since 1970), ``actor_id``, ``kind`` and ``body``, an object.
+    Returns ``line``, ``copies`` (how often it came), ``ok`` (whether it is one
+    valid JSON object with an object as body), the typed values and ``fields``:
+    each top-level key of the body with its value as text, numbers as spelled.
+    Without ``ok`` these are null. Values that don't fit their type are null.
+
+    Copies are added up in each task first, so a line sent over and over costs
+    one row per task, and every distinct line is parsed once.
+    """
+    counted = (lines.toDF("line").groupBy("line").agg(F.count("*").alias("copies"))
+               .withColumn("read", read_objects(
+                   "line", "command_id string, ts string, actor_id string, kind string, "
+                           "body map<string,string>")))
+    ok = F.col("read.body").isNotNull()
+
+    def whole(name: str) -> Column:
+        return as_spelled(F.col(f"read.{name}")).try_cast("bigint")
+
+    return counted.select(
+        "line", "copies", ok.alias("ok"), F.when(ok, whole("command_id")).alias("command_id"),
+        F.when(ok, F.timestamp_micros(whole("ts")).cast("timestamp_ntz")).alias("ts"),
+        F.when(ok, whole("actor_id")).alias("actor_id"),
+        F.when(ok, as_spelled(F.col("read.kind"))).alias("kind"),
+        F.when(ok, F.transform_values("read.body", lambda _, v: as_spelled(v))).alias("fields"))
+
+
+def take_in_lines(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Read text files of command lines and write what they hold.
+
+    All rows of :func:`intake_lines` go to ``folder/lines``, which is returned;
+    malformed lines, unchanged and with their copies, also to ``folder/rejects``.
     """
-    from pyspark.sql import types as T
-
-    from lotwise.sources.schemas import COMMAND_LOG
-
-    fields = [f for f in COMMAND_LOG.fields if f.name != "body"]
-    schema = T.StructType(fields + [T.StructField("body", T.MapType(T.StringType(),
-                                                                     T.StringType())),
-                                    T.StructField(corrupt, T.StringType())])
-    raw = (spark.read.schema(schema).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", corrupt)
-           .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-           .json(path))
-    raw = raw.cache()
-    rejects = raw.where(F.col(corrupt).isNotNull()).select(corrupt)
-    good = (raw.where(F.col(corrupt).isNull())
-            .withColumn("body", F.to_json("body"))
-            .select(*[f.name for f in COMMAND_LOG.fields]))
-    return good, rejects
+    folder = folder.rstrip("/")
+    taken = intake_lines(spark.read.text(path))
+    taken.write.parquet(f"{folder}/lines")
+    taken = spark.read.schema(taken.schema).parquet(f"{folder}/lines")
+    taken.where(~F.col("ok")).select("line", "copies").write.parquet(f"{folder}/rejects")
+    return taken

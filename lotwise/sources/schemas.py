@@ -105,6 +105,13 @@ FOREIGN_KEYS: list[tuple[str, str, str]] = [
 # Schema defaults used when a value is absent.
 SLOT_DEFAULTS = {"status": "vacant", "slot_type": "standard", "hourly_rate": "5.00",
                  "daily_rate": "50.00"}
+DEFAULTS: dict[str, dict[str, str]] = {
+    "parking_slots": SLOT_DEFAULTS,
+    "parking_tickets": {"payment_status": "pending", "payment_method": "cash"},
+    "payments": {},
+    "shifts": {"status": "open", "opening_amount": "0.00", "closing_amount": "0.00",
+               "total_collected": "0.00", "variance": "0.00"},
+}
 PAYMENT_METHODS = ["cash", "card", "mfs"]
 SLOT_STATUSES = ENUMS[("parking_slots", "status")]
 SLOT_TYPES = ENUMS[("parking_slots", "slot_type")]

@@ -219,3 +219,22 @@ def test_a_busy_slot_streams_through_the_fold_in_time_order(spark):
         assert [tuple(r) for r in outcome.state.slots.collect()] == [(1, "vacant", None)]
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+
+
+def test_oversized_numbers_cost_only_their_own_commands(spark, t):
+    cmds = log(spark, [
+        (10, 1, 1, "set_slot_status", {"slot_id": 10 ** 20, "status": "vacant"}),
+        (11, 2, 1, "set_slot_status", {"slot_id": 3, "status": "vacant"}),
+        (12, 3, 1, "add_slot", {"slot_number": "N1", "slot_name": "N", "hourly_rate": 999999999999}),
+        (13, 4, 1, "add_slot", {"slot_number": "N1", "slot_name": "N", "hourly_rate": "7.5"}),
+        (14, 5, 2, "open_shift", {"opening_amount": 123456789012}),
+        (15, 6, 2, "close_shift", {"closing_amount": 10 ** 30}),
+        (16, 7, 2, "close_shift", {"closing_amount": 5})])
+    statuses = by_id(slot_changes.set_slot_status(t, cmds).result)
+    assert not statuses[10].accepted and statuses[11].accepted
+    added = by_id(slot_changes.add_slots(t, cmds).result)
+    assert added[12].reason == "invalid rate" and added[13].hourly_rate == D("7.50")
+    assert by_id(shift_changes.open_shifts(t, cmds).result)[14].reason == "invalid amount"
+    closed = by_id(shift_changes.close_shifts(t, cmds).result)
+    assert closed[15].reason == "invalid amount"
+    assert closed[16].reason == "no open shift"

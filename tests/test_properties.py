@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.billing import billed_hours, duration_hours, fee, ntz
 from lotwise.functions.text import format_fixed, format_grouped, format_long_date
 from lotwise.operators import billing, reports, views
-from lotwise.sources.commands import read_command_lines
+from lotwise.sources.commands import take_in_lines
 from lotwise.sources.tables import load_tables
 
 START = dt.datetime(2024, 1, 1)
@@ -81,16 +81,18 @@ def test_display_formats(spark):
 def test_command_lines_keep_broken_lines_as_rejects(spark):
     folder = tempfile.mkdtemp(prefix="lotwise-lines-")
     # Made-up command lines; the second one is deliberately truncated.
-    good = {"command_id": 1, "ts": "2024-04-01T08:00:00", "received_at": "2024-04-01T08:00:01",
-            "actor_id": 2, "kind": "set_slot_status", "body": {"slot_id": 3, "status": "vacant"}}
+    good = {"command_id": 1, "ts": 1711958400000000, "actor_id": 2, "kind": "set_slot_status",
+            "body": {"slot_id": 3, "status": "vacant"}}
+    broken = '{"command_id": 2, "ts": 1711958400000000, "body": {"slot'
     with open(f"{folder}/log.json", "w") as out:
-        out.write(json.dumps(good) + "\n")
-        out.write('{"command_id": 2, "ts": "2024-04-01T08:00:00", "body": {"slot\n')
-    rows, rejects = read_command_lines(spark, folder)
-    got = rows.collect()
+        out.write(json.dumps(good) + "\n" + broken + "\n" + broken + "\n")
+    taken = take_in_lines(spark, f"{folder}/log.json", f"{folder}/taken")
+    got = taken.where("ok").collect()
     assert len(got) == 1 and got[0].command_id == 1
-    assert json.loads(got[0].body)["status"] == "vacant"
-    assert rejects.count() == 1
+    assert got[0].ts == dt.datetime(2024, 4, 1, 8)
+    assert got[0].fields == {"slot_id": "3", "status": "vacant"}
+    rejects = spark.read.parquet(f"{folder}/taken/rejects").collect()
+    assert [tuple(r) for r in rejects] == [(broken, 2)]
 
 
 def test_ingest_matches_a_plain_python_reading(spark, sf001):
