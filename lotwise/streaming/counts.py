@@ -6,13 +6,20 @@ state, so a restarted query resumes without counting a row twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lotwise.operators.analytics import api_rows
 from lotwise.session import new_run_dir, use_utc
 from lotwise.sources import schemas
-from lotwise.streaming.arrivals import arrival_slices, as_event_time, replay_into
+from lotwise.streaming.arrivals import (arrival_slices, as_event_time, in_file_order, replay_into,
+                                        run_to_end)
+
+# How much older than the largest time already read a request may be.
+LATENESS = "15 minutes"
+# Rows of the log among which a running maximum is taken one by one.
+BLOCK_ROWS = 100_000
 
 
 def audit_counts_query(stream: DataFrame, out: str, checkpoint: str):
@@ -54,56 +61,113 @@ def stream_audit_counts(spark: SparkSession, audit_logs: DataFrame, pieces: int
     return latest_counts(spark, out)
 
 
+def _write_batch(rows: DataFrame, out: str) -> None:
+    """Write rows under their ``batch_id``, in place of what an earlier attempt left there."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(out))
+
+
 def _upsert_by_batch(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("batch_id").parquet(out))
-    return write
+    return lambda batch, batch_id: _write_batch(batch.withColumn("batch_id", F.lit(batch_id)), out)
+
+
+def on_time(requests: DataFrame, largest, lateness: str = LATENESS) -> DataFrame:
+    """Requests at most ``lateness`` older than the largest time before them in the log.
+
+    ``requests`` has ``position``, its place in the log; ``largest`` is the
+    largest time read earlier, or null. Blocks of positions find their largest
+    times apart from each other; a running maximum over these, one row per
+    block, then tells each block what came before it.
+    """
+    above = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("block").orderBy("position").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = requests.withColumn("block", F.floor(F.col("position") / BLOCK_ROWS))
+    tops = (blocks.groupBy("block").agg(F.max("ts").alias("top"))
+            .select("block", F.max("top").over(above).alias("earlier")))
+    read = F.greatest("earlier", F.max("ts").over(inside), F.lit(largest).cast("timestamp_ntz"))
+    return (blocks.join(tops, "block").withColumn("read", read)
+            .where(F.col("read").isNull() | (F.col("ts") >= F.col("read") - F.expr(f"INTERVAL {lateness}")))
+            .select(requests.columns))
+
+
+class RequestScreen:
+    """Drops late requests from a stream of the log, batch by batch.
+
+    The requests kept are written under their micro-batch's number, and so is
+    the largest time read, from which the next micro-batch goes on. A repeated
+    micro-batch overwrites its own output.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.kept, self.times = spark, f"{folder}/kept", f"{folder}/times"
+        self.empty = spark.createDataFrame([], "largest timestamp_ntz, batch_id int")
+        _write_batch(self.empty, self.times)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        times = self.spark.read.schema(self.empty.schema).parquet(self.times)
+        earlier = times.where(F.col("batch_id") < batch_id).agg(F.max("largest")).first()[0]
+        largest = batch.agg(F.greatest(F.max("ts"), F.lit(earlier).cast("timestamp_ntz"))
+                            .alias("largest"))
+        _write_batch(on_time(batch, earlier).withColumn("batch_id", F.lit(batch_id)), self.kept)
+        _write_batch(largest.withColumn("batch_id", F.lit(batch_id)), self.times)
+
+    def query(self, stream: DataFrame, checkpoint: str):
+        return (stream.writeStream.foreachBatch(self.process)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+
+    def finish(self) -> None:
+        """Add a row an hour after all others, which completes every window of a finished log."""
+        last = self.spark.read.parquet(self.times).agg(F.max("largest").alias("ts"))
+        names = [f.name for f in schemas.API_REQUESTS.fields if f.name != "ts"]
+        _write_batch(last.where("ts is not null").select(
+            (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("ts"),
+            *[F.lit(None).cast(schemas.API_REQUESTS[n].dataType).alias(n) for n in names],
+            F.lit(None).cast("long").alias("position"), F.lit(-1).alias("batch_id")), self.kept)
 
 
 def rate_limit_query(stream: DataFrame, out: str, checkpoint: str, window: str = "15 minutes",
-                     lateness: str = "15 minutes"):
-    """Running API request counts per epoch-aligned window and address.
-
-    Rows more than ``lateness`` behind the largest time read are dropped by
-    the watermark, and the same watermark evicts the state of windows that
-    can no longer change. Identical rows count once. Update mode writes the
-    windows a micro-batch changed under its batch number, so the newest
-    version of a window is its count and a replayed batch overwrites itself.
+                     lateness: str = LATENESS, limit: int = 100):
+    """Epoch-aligned windows in which an address made more than ``limit`` API requests.
+
+    Identical rows count once. The watermark follows all requests; once it has
+    passed a window's end, the window is emitted, once, and its state dropped.
     """
-    events = as_event_time(api_rows(stream), "ts", "event_time").withWatermark("event_time",
-                                                                                 lateness)
-    distinct = events.dropDuplicates([c for c in stream.columns] + ["event_time"])
+    events = as_event_time(stream, "ts", "event_time").withWatermark("event_time", lateness)
+    distinct = api_rows(events).dropDuplicates([*schemas.API_REQUESTS.names, "event_time"])
     counts = (distinct.groupBy(F.window("event_time", window).alias("w"), "ip_address")
               .agg(F.count(F.lit(1)).alias("request_count"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                      "ip_address", "request_count"))
-    return (counts.writeStream.outputMode("update").foreachBatch(_upsert_by_batch(out))
+              .where(F.col("request_count") > limit)
+              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "ip_address",
+                      "request_count", (F.col("request_count") - limit).alias("excess")))
+    return (counts.writeStream.outputMode("append").format("parquet").option("path", out)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True))
 
 
-def breaches(spark: SparkSession, out: str, limit: int = 100) -> DataFrame:
-    """Windows over the limit, from the newest version of every window's count."""
-    rows = spark.read.parquet(out)
-    newest = rows.groupBy("window_start", "ip_address").agg(F.max("batch_id").alias("batch_id"))
-    counts = rows.join(newest, ["window_start", "ip_address", "batch_id"])
-    return (counts.where(F.col("request_count") > limit)
-            .select("window_start", "ip_address", "request_count",
-                    (F.col("request_count") - F.lit(limit)).alias("excess")))
-
-
 def stream_rate_limit_breaches(spark: SparkSession, requests: DataFrame,
                                pieces: int = 6, limit: int = 100) -> DataFrame:
-    """Replay the request log in time order through the streaming breach counter."""
+    """Replay the request log in file order through the streaming breach counter.
+
+    ``requests`` must come straight from its files, which tell each row's place.
+    """
     use_utc(spark)
     run = new_run_dir(spark, "rate-limit")
-    incoming, out, checkpoint = f"{run}/incoming", f"{run}/out", f"{run}/checkpoint"
-    schema = schemas.API_REQUESTS
+    incoming, out = f"{run}/incoming", f"{run}/out"
+    screen = RequestScreen(spark, run)
+    schema = T.StructType([*schemas.API_REQUESTS.fields, T.StructField("position", T.LongType())])
+    kept = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
 
-    def start():
-        stream = spark.readStream.schema(schema).parquet(incoming)
-        return rate_limit_query(stream, out, checkpoint).start()
+    def count():
+        return rate_limit_query(spark.readStream.schema(kept).parquet(screen.kept), out,
+                                f"{run}/counted", limit=limit).start()
 
-    replay_into(arrival_slices(requests, "ts", pieces), incoming, start)
-    return breaches(spark, out, limit)
+    def start():
+        run_to_end(screen.query(spark.readStream.schema(schema).parquet(incoming),
+                                f"{run}/screened").start())
+        return count()
+
+    replay_into(arrival_slices(in_file_order(requests), "position", pieces), incoming, start)
+    screen.finish()
+    run_to_end(count())
+    return spark.read.schema("window_start timestamp_ntz, ip_address string, request_count bigint, "
+                             "excess bigint").parquet(out)

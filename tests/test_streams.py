@@ -95,3 +95,28 @@ def test_a_replayed_micro_batch_does_not_apply_twice(spark):
     state.flush()
     got = sorted((r.command_id, r.accepted) for r in state.results().collect())
     assert got == [(1001, True), (1002, True)]
+
+
+def test_late_requests_are_those_behind_the_largest_time_before_them(spark, monkeypatch):
+    """Made-up times, in the log's order; every third request or so is late."""
+    import random
+
+    monkeypatch.setattr(counts, "BLOCK_ROWS", 7)
+    rng = random.Random(6)
+    start = dt.datetime(2024, 1, 1)
+    times = [start + dt.timedelta(minutes=i + rng.choice([0, 0, -14, -15, -16, -40, 9]))
+             for i in range(60)]
+    rows = spark.createDataFrame(list(zip(times, range(60))), "ts timestamp_ntz, position long")
+    for largest in (None, start + dt.timedelta(minutes=30)):
+        read, kept = largest, []
+        for i, ts in enumerate(times):
+            if read is None or ts >= read - dt.timedelta(minutes=15):
+                kept.append(i)
+            read = max(read or ts, ts)
+        assert sorted(r.position for r in counts.on_time(rows.repartition(5), largest).collect()) == kept
+
+
+def test_file_order_is_the_order_of_rows_in_files(spark, tmp_path):
+    spark.range(0, 50, 1, 4).write.parquet(str(tmp_path / "rows"))
+    placed = counts.in_file_order(spark.read.parquet(str(tmp_path / "rows")))
+    assert sorted((r.position, r.id) for r in placed.collect()) == [(i, i) for i in range(50)]
