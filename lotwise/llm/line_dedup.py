@@ -21,6 +21,8 @@ THRESHOLD = 0.8
 RECALL = 0.99
 # Similarity that unrelated lines may have, through syllables and words they share.
 BACKGROUND = 0.04
+# Unrelated lines that a line may meet in one band, on average, however many lines there are.
+CHANCE = 0.05
 # Characters hashed at once.
 BLOCK = 200_000
 
@@ -71,15 +73,15 @@ def _line_texts(docs: DataFrame, signed: DataFrame):
     """Reads chosen lines, each from the first document that has it."""
 
     def texts_of(places: DataFrame) -> DataFrame:
-        first = (signed.select("item", "doc_id", "line").join(as_small_side(places), "item")
+        first = (signed.select("item", "doc_id", "line").join(as_small_side(places.select("item")), "item")
                  .groupBy("item").agg(F.min(F.struct("doc_id", "line")).alias("at")))
         chosen = saved(first.select("item", "at.*").groupBy("doc_id")
                        .agg(F.collect_list(F.struct("line", "item")).alias("chosen")), "chosen")
         lines = (docs.select(F.col("doc_id").cast("long"), F.split("text", "\n").alias("lines"))
-                 .join(as_small_side(chosen), "doc_id"))
+                 .join(as_small_side(chosen, F.sum(F.size("chosen"))), "doc_id"))
         return (lines.select("lines", F.explode("chosen").alias("at"))
                 .select("at.item", F.get("lines", "at.line").alias("text"), F.lit(1).alias("weight"))
-                .join(as_small_side(places), "item"))
+                .join(as_small_side(places, F.sum(F.size("places"))), "item"))
 
     return texts_of
 
@@ -98,7 +100,9 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD,
     lines joined by likeness, directly or over others, the first one stays, by
     doc_id and place. Blank lines always stay.
     """
-    bands, rows = choose_bands(threshold, recall, BACKGROUND)
+    breaks = F.length("text") - F.length(F.translate("text", "\n", ""))
+    lines = docs.agg(F.sum(breaks + 1)).first()[0] or 1
+    bands, rows = choose_bands(threshold, recall, BACKGROUND, CHANCE / lines)
     signed = saved(_signatures(docs, bands, rows), "lines")
     links = linked_items(shared_buckets(signed), _line_texts(docs, signed), _sets_of, threshold)
     roots = components(links.select(F.col("item").alias("a"), F.col("root").alias("b")))
@@ -129,10 +133,13 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         F.array_repeat(F.lit(False), line - F.coalesce(F.get("lines", at - 1), F.lit(-1)) - 1),
         F.array(F.lit(True)))))
     removed = saved(repeated_lines(docs, threshold)
-                    .select("doc_id", flags.alias("_gone"), F.size("lines").alias("_n")), "removed")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.coalesce(
-        F.get("_gone", at), F.lit(False))), "\n")
-    others = [c for c in docs.columns if c not in ("text", "lines_removed")]
-    return docs.join(as_small_side(removed, F.sum(F.size("_gone"))), "doc_id", "left").select(
-        *others, F.when(F.col("_n") > 0, left).otherwise(F.col("text")).alias("text"),
-        F.coalesce("_n", F.lit(0)).alias("lines_removed"))
+                    .select("doc_id", flags.alias("gone"), F.size("lines").alias("n")), "removed")
+    text, n = F.col("own.text"), F.col("removed.n")
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, at: ~F.coalesce(
+        F.get("removed.gone", at), F.lit(False))), "\n")
+    return docs.alias("own").join(
+        as_small_side(removed, F.sum(F.size("gone"))).alias("removed"),
+        F.col("own.doc_id") == F.col("removed.doc_id"), "left").select(
+        *[F.col(f"own.`{c}`") for c in docs.columns if c not in ("text", "lines_removed")],
+        F.when(n > 0, left).otherwise(text).alias("text"),
+        F.coalesce(n, F.lit(0)).alias("lines_removed"))

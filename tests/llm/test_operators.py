@@ -25,7 +25,8 @@ from lotwise.llm.token_counts import PieceCounter, count_tokens
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 random.seed(4)
 WORDS = ["".join(random.choices("abdeilmnorstu", k=random.randint(2, 7))) for _ in range(300)]
-SCHEMA = "doc_id long, text string, lang string, source string, item long, root string, size int"
+SCHEMA = ("doc_id long, text string, lang string, source string, item long, _gone string, "
+          "n int")
 
 
 def sentence(n):
