@@ -24,7 +24,7 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     found = saved(identify_languages(docs, docs), "languages").where(
         (F.col("lang_pred") != UNDETERMINED) & (F.col("phrase_rate") <= FOREIGN))
-    return (docs.withColumnRenamed("lang", "lang_before")
+    return (docs.drop("lang")
             .join(as_small_side(found.select("doc_id", F.col("lang_pred").alias("lang"))), "doc_id")
             .select(docs.columns))
 
