@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotwise.llm.common import as_small_side, saved
 from lotwise.llm.components import components
 from lotwise.llm.shingles import Shingles, choose_bands
-from lotwise.llm.similar import linked_items, shared_buckets
+from lotwise.llm.similar import linked_items, shared_buckets_of_distinct
 
 # Short, so that a changed word leaves most n-grams of a short line as they were.
 CHARS = 5
@@ -25,6 +25,8 @@ BACKGROUND = 0.04
 CHANCE = 0.05
 # Characters hashed at once.
 BLOCK = 200_000
+# Distinct lines that a task remembers.
+SEEN = 1_000_000
 
 
 def _item(line: str) -> int:
@@ -49,20 +51,35 @@ def _lines(texts: Iterator[str | None]) -> Iterator[tuple[list[int], list[int],
 
 
 def _signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """(doc_id, line, item, size, bands) for every line that isn't blank."""
+    """(doc_id, line, item, size, bands) for every line that isn't blank.
+
+    A line that its task has seen before has no bands, so that one found in
+    every document weighs no more than one for each task.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for at, numbers, lines in _lines(t.as_py() for t in batch["text"]):
-                shingles = Shingles.of_texts(lines, CHARS)
-                buckets = shingles.bands(bands, rows)
+                items = list(map(_item, lines))
+                if len(seen) > SEEN:
+                    seen.clear()
+                new = np.zeros(len(lines), bool)
+                for i, item in enumerate(items):
+                    if item not in seen:
+                        seen.add(item)
+                        new[i] = True
+                sizes = np.maximum(np.fromiter(map(len, lines), np.int32) - CHARS + 1, 1)
+                fresh = [lines[i] for i in np.flatnonzero(new)]
+                buckets = (Shingles.of_texts(fresh, CHARS).bands(bands, rows) if fresh
+                           else np.zeros((0, bands), np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[at]), pa.array(numbers, pa.int32()),
-                     pa.array(np.array(list(map(_item, lines)), np.uint64).view(np.int64)),
-                     pa.array((shingles.ends - shingles.starts).astype(np.int32)),
-                     pa.ListArray.from_arrays(np.arange(0, buckets.size + 1, bands, np.int32),
-                                              buckets.ravel())],
+                     pa.array(np.array(items, np.uint64).view(np.int64)), pa.array(sizes),
+                     pa.ListArray.from_arrays(
+                         np.concatenate([[0], np.cumsum(new)]).astype(np.int32) * bands,
+                         buckets.ravel())],
                     ["doc_id", "line", "item", "size", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -104,7 +121,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD,
     lines = docs.agg(F.sum(breaks + 1)).first()[0] or 1
     bands, rows = choose_bands(threshold, recall, BACKGROUND, CHANCE / lines)
     signed = saved(_signatures(docs, bands, rows), "lines")
-    links = linked_items(shared_buckets(signed), _line_texts(docs, signed), _sets_of, threshold)
+    links = linked_items(shared_buckets_of_distinct(signed), _line_texts(docs, signed), _sets_of, threshold)
     roots = components(links.select(F.col("item").alias("a"), F.col("root").alias("b")))
     placed = (signed.select("doc_id", "line", "item")
               .join(as_small_side(saved(roots.withColumnRenamed("node", "item"), "roots")),

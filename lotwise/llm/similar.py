@@ -7,7 +7,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.llm.common import as_small_side, chunk_pairs, saved
@@ -33,7 +33,25 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
     spread = bands.select("item", "size", F.explode("bands").alias("bucket"))
     several = saved(spread.groupBy("bucket").agg(F.min("item").alias("a"), F.max("item").alias("b"))
                     .where("a != b").select("bucket"), "buckets")
-    members = saved(spread.join(as_small_side(several), "bucket").distinct(), "members")
+    return _without_repeats(
+        saved(spread.join(as_small_side(several), "bucket").distinct(), "members"))
+
+
+def shared_buckets_of_distinct(bands: DataFrame) -> DataFrame:
+    """``shared_buckets`` for items of which each task has hardly any twice.
+
+    Then nothing is gained by adding up buckets before the shuffle, and one
+    shuffle of all rows both finds the shared buckets and gathers their items.
+    """
+    bucket = Window.partitionBy("bucket")
+    members = (bands.select("item", "size", F.explode("bands").alias("bucket"))
+               .select("*", F.min("item").over(bucket).alias("a"), F.max("item").over(bucket).alias("b"))
+               .where("a != b").select("item", "size", "bucket").distinct())
+    return _without_repeats(saved(members, "members"))
+
+
+def _without_repeats(members: DataFrame) -> DataFrame:
+    """One of the buckets that have the same members."""
     alike = members.groupBy("bucket").agg(F.count("*").alias("n"),
                                           F.bit_xor(F.xxhash64("item")).alias("who"))
     kept = saved(alike.groupBy("n", "who").agg(F.min("bucket").alias("bucket"))
