@@ -16,7 +16,7 @@ from typing import Tuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.changes.common import ChangeSet, audit_rows, decided, rejects_of
@@ -97,6 +97,32 @@ def _match_closes(key: Tuple[pa.Scalar, ...],
                 schema=_MATCH_ARROW)
 
 
+def takings_at(t: Tables, moments: DataFrame) -> DataFrame:
+    """(command_id, _collected): what each cashier's tickets took that day, up to a moment.
+
+    ``moments`` has ``command_id``, ``cashier_id`` and ``ts``. Payments of other
+    days are dropped before they are joined to their tickets. The rest run past
+    the moments in time order as one running total per cashier and day, so each
+    payment is read once however many moments there are.
+    """
+    moments = moments.withColumn("day", F.to_date("ts"))
+    tickets = t["parking_tickets"].select(F.col("id").alias("ticket_id"), "cashier_id")
+    payments = (t["payments"].select("ticket_id", "amount", F.col("payment_date").alias("ts"))
+                .withColumn("day", F.to_date("ts"))
+                .join(moments.select("day").distinct(), "day", "left_semi")
+                .join(tickets, "ticket_id")
+                .join(moments.select("cashier_id", "day").distinct(), ["cashier_id", "day"],
+                      "left_semi")
+                .drop("ticket_id"))
+    # A payment made at the very moment counts, so it comes first.
+    in_time = (Window.partitionBy("cashier_id", "day")
+               .orderBy("ts", F.col("command_id").isNotNull(), "command_id")
+               .rowsBetween(Window.unboundedPreceding, 0))
+    return (payments.unionByName(moments, allowMissingColumns=True)
+            .withColumn("_collected", F.sum("amount").over(in_time).cast(TOTAL))
+            .where(F.col("command_id").isNotNull()).select("command_id", "_collected"))
+
+
 def close_shifts(t: Tables, log: DataFrame) -> ChangeSet:
     """Close each actor's current shift, storing takings up to the command time and variance.
 
@@ -135,15 +161,7 @@ def close_shifts(t: Tables, log: DataFrame) -> ChangeSet:
     result = decided(c.withColumn("reason", reason).withColumn("accepted", reason.isNull()))
     acc = result.where("accepted").select(
         "*", F.coalesce(number("closing_amount"), F.lit(0)).cast(TOTAL).alias("_closing"))
-    tk = t["parking_tickets"].select(F.col("id").alias("ticket_id"), "cashier_id")
-    pays = (t["payments"].select("ticket_id", "amount", "payment_date").join(tk, "ticket_id")
-            .select("cashier_id", F.to_date("payment_date").alias("day"), "payment_date",
-                    "amount"))
-    takings = (acc.select("command_id", F.col("actor_id").alias("cashier_id"),
-                          F.to_date("ts").alias("day"), "ts")
-               .join(pays, ["cashier_id", "day"])
-               .where(F.col("payment_date") <= F.col("ts"))
-               .groupBy("command_id").agg(F.sum("amount").cast(TOTAL).alias("_collected")))
+    takings = takings_at(t, acc.select("command_id", F.col("actor_id").alias("cashier_id"), "ts"))
     acc = acc.join(takings, "command_id", "left").withColumn(
         "_collected", F.coalesce("_collected", F.lit(0).cast(TOTAL)))
     acc = acc.withColumn("_variance", (F.col("_closing") - F.col("_collected")).cast(TOTAL))

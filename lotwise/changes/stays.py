@@ -85,6 +85,21 @@ def new_ticket_rows(acc: DataFrame) -> DataFrame:
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
 
 
+def with_vehicle_ids(check_ins: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Add ``vehicle_id``: the known vehicle of the plate, else the plate's earliest command.
+
+    These are the ids that :func:`upsert_from` gives. Only the plates at hand
+    are looked up, not the whole new vehicles table.
+    """
+    new = check_ins.groupBy("license_plate").agg(
+        F.min(F.struct("ts", "command_id"))["command_id"].alias("_new"))
+    known = (vehicles.join(new, "license_plate", "left_semi")
+             .groupBy("license_plate").agg(F.min("id").alias("_known_id")))
+    ids = new.join(known, "license_plate", "left").select(
+        "license_plate", F.coalesce("_known_id", "_new").alias("vehicle_id"))
+    return check_ins.join(ids, "license_plate", "left")
+
+
 def close_tickets(tickets: DataFrame, exits: DataFrame) -> DataFrame:
     """Tickets with accepted exits applied: exit time, duration, amount and 'paid'.
 
@@ -144,8 +159,7 @@ def check_in(t: Tables, log: DataFrame) -> ChangeSet:
     result = decided(c.withColumn("reason", reason).withColumn("accepted", reason.isNull()))
     acc = result.where("accepted")
     vehicles = upsert_from(t["vehicles"], acc)
-    plate_ids = vehicles.groupBy("license_plate").agg(F.min("id").alias("vehicle_id"))
-    acc = acc.join(plate_ids, "license_plate", "left")
+    acc = with_vehicle_ids(acc, t["vehicles"])
     tickets = new_ticket_rows(acc)
     taken = acc.select(F.col("slot_id").alias("id"), F.col("ts").alias("_ts"))
     slots_next = (t["parking_slots"].join(taken, "id", "left")

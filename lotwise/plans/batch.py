@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 from lotwise.changes import shifts as shift_changes
 from lotwise.changes import slots as slot_changes
 from lotwise.changes import users as user_changes
-from lotwise.changes.common import audit_rows
+from lotwise.changes.common import audit_rows, decided
 from lotwise.changes.replay import (SLOT_KINDS, SlotState, initial_state,
                                     parse_slot_commands, priced_exits, replay, ticket_routes)
 from lotwise.changes.stays import (close_tickets, drivers_from, new_ticket_rows, payment_rows,
-                                   upsert_from)
+                                   upsert_from, with_vehicle_ids)
 from lotwise.functions.dates import on_day
 from lotwise.session import shared_dir
 from lotwise.sources.commands import commands
@@ -83,7 +83,7 @@ def apply_slot_replay(t: Tables, log: DataFrame, slots_before: DataFrame | None
     With ``needs_rate``, exits from slots without a rate are refused;
     otherwise they close the ticket without an amount and add no payment.
     """
-    cmds = commands(log, SLOT_KINDS)
+    cmds = decided(commands(log, SLOT_KINDS))
     parsed = parse_slot_commands(cmds)
     if events is not None:
         parsed = parsed.unionByName(events.withColumnRenamed("slot_id", "body_slot"),
@@ -96,12 +96,11 @@ def apply_slot_replay(t: Tables, log: DataFrame, slots_before: DataFrame | None
     result = outcome.result.where(F.col("kind").isin(SLOT_KINDS))
     accepted = result.where("accepted").select("command_id", "slot_id", "ticket_id",
                                               "check_in_time")
-    acc_cmds = cmds.join(accepted, "command_id")
+    acc_cmds = decided(cmds.join(accepted, "command_id"))
     check_ins = acc_cmds.where(F.col("kind") == "check_in")
     vehicles = upsert_from(t["vehicles"], check_ins)
-    plate_ids = vehicles.groupBy("license_plate").agg(F.min("id").alias("vehicle_id"))
-    check_ins = (check_ins.withColumn("license_plate", F.col("fields").getItem("license_plate"))
-                 .join(plate_ids, "license_plate", "left"))
+    check_ins = with_vehicle_ids(check_ins.withColumn(
+        "license_plate", F.col("fields").getItem("license_plate")), t["vehicles"])
     exits = priced_exits(result).join(
         cmds.select("command_id", "actor_id", "fields"), "command_id")
     tickets = close_tickets(t["parking_tickets"].unionByName(new_ticket_rows(check_ins)), exits)
@@ -112,7 +111,7 @@ def apply_slot_replay(t: Tables, log: DataFrame, slots_before: DataFrame | None
     slots = (t["parking_slots"].join(statuses, "id", "left").join(touched, "id", "left")
              .withColumn("status", F.when(F.col("_ts").isNotNull(), F.col("_status"))
                          .otherwise(F.col("status")))
-             .withColumn("updated_at", F.coalesce("_ts", "updated_at"))
+             .withColumn("updated_at", F.greatest("_ts", "updated_at"))
              .drop("_status", "_ts"))
     new_tables = dict(t)
     new_tables.update({

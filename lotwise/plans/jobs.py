@@ -570,8 +570,11 @@ def ingest_command_log(spark, path):
     from lotwise.session import new_run_dir
     from lotwise.sources import commands as command_source
     _, log = _with_log(spark, path)
+    run = new_run_dir(spark, "commands")
     ingested = command_source.ingest(log)
-    command_source.write_ingested(ingested, new_run_dir(spark, "commands"))
+    ingested.write.parquet(f"{run}/ingested")
+    ingested = spark.read.schema(ingested.schema).parquet(f"{run}/ingested")
+    command_source.write_ingested(ingested, run)
     return ingested.select(
         "command_id", "kind", "ts", "actor_id", "first_received_at", "deliveries", "late",
         "body_ok", "fields")

@@ -1,5 +1,6 @@
 """Bulk change jobs on small made-up command logs, including broken and repeated commands."""
 
+import datetime as dt
 from decimal import Decimal as D
 
 import pytest
@@ -238,3 +239,14 @@ def test_oversized_numbers_cost_only_their_own_commands(spark, t):
     closed = by_id(shift_changes.close_shifts(t, cmds).result)
     assert closed[15].reason == "invalid amount"
     assert closed[16].reason == "no open shift"
+
+
+def test_takings_count_payments_up_to_the_very_moment(spark, t):
+    start = dt.datetime(2024, 2, 1)
+    moments = spark.createDataFrame(
+        [(1, 3, start.replace(hour=8, minute=9)), (2, 3, start.replace(hour=8, minute=10)),
+         (3, 3, start.replace(hour=12)), (4, 2, start.replace(hour=12)),
+         (5, 3, start.replace(day=2))], "command_id long, cashier_id long, ts timestamp_ntz")
+    got = {r.command_id: r._collected for r in shift_changes.takings_at(t, moments).collect()}
+    # Cashier 3 checked in ticket 4, paid with 10.00 at 8:10 and 15.00 at 9:30; cashier 2 ticket 2.
+    assert got == {1: None, 2: D("10.00"), 3: D("25.00"), 4: D("16.00"), 5: None}
