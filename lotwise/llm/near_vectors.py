@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.common import as_small_side, chunk_pairs, saved
 from lotwise.llm.components import components
-from lotwise.llm.vectors import matrix, unit, usable_vectors
+from lotwise.llm.vectors import matrix, spaces, unit, usable_vectors
 
 THRESHOLD = 0.95
 # Neighbours in each of a vector's two lists.
@@ -199,6 +200,17 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD,
     count all their links.
     """
     vectors = saved(usable_vectors(embeddings), "vectors")
+    none = embeddings.sparkSession.createDataFrame([], "vec_id long, root long, n_links long")
+    linked = reduce(DataFrame.unionByName, [_linked(space, threshold, seed)
+                                            for space in spaces(vectors)] or [none])
+    return (embeddings.select(F.col("vec_id").cast("long")).join(linked, "vec_id", "left")
+            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                    F.coalesce("root", "vec_id").alias("component_id"),
+                    (F.coalesce("root", "vec_id") == F.col("vec_id")).alias("kept")))
+
+
+def _linked(vectors: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """(vec_id, root, n_links) for the vectors of one length that have links."""
     count = vectors.count()
     planes = max(0, math.ceil(math.log2(max(count, 1) / PART)))
     odds = (1 - math.acos(threshold) / math.pi) ** planes
@@ -221,9 +233,5 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD,
         graph = _lists(lists if graph is None else graph.unionByName(lists), roots)
         partitions = AGAIN
     links = _component_links(vectors, roots, threshold)
-    return (embeddings.select(F.col("vec_id").cast("long"))
-            .join(roots.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-            .join(links, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("root", "vec_id").alias("component_id"),
-                    (F.coalesce("root", "vec_id") == F.col("vec_id")).alias("kept")))
+    return roots.withColumnRenamed("node", "vec_id").join(links, "vec_id", "left").select(
+        "vec_id", "root", "n_links")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.llm.common import saved
-from lotwise.llm.vectors import matrix, unit, usable_vectors
+from lotwise.llm.vectors import matrix, spaces, unit, usable_vectors
 
 NEIGHBOURS = 5
 # Projected dimensions; even, so that the chi-square distribution has a closed form.
@@ -128,7 +129,8 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = NEIGH
     ``embeddings`` and ``queries`` have ``vec_id`` (unique) and ``embedding``;
     a query is never its own neighbour. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, ties to the smaller id; fewer rows where there are
-    fewer vectors. Vectors without a direction take no part.
+    fewer vectors. Vectors without a direction take no part. Vectors of
+    each length are searched apart from the others.
 
     All vectors, scaled to length 1, are projected onto a few random normal
     directions, which keep distances up to a chi-square factor, and dealt to the
@@ -139,7 +141,16 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = NEIGH
     further. Leaves of any size are cut into blocks, and queries meet blocks in
     bounded batches.
     """
+    none = embeddings.sparkSession.createDataFrame(
+        [], "query_id long, rank int, vec_id long, score double")
     vectors = saved(usable_vectors(embeddings), "vectors")
+    return reduce(DataFrame.unionByName, [_nearest_in(space, queries, k, confidence, seed)
+                                          for space in spaces(vectors)] or [none])
+
+
+def _nearest_in(vectors: DataFrame, queries: DataFrame, k: int, confidence: float,
+                seed: int) -> DataFrame:
+    """``nearest_neighbours`` among vectors of one length."""
     count = vectors.count()
     fitted = matrix(pa.array([r.embedding for r in vectors.sample(
         min(1.0, SAMPLE / max(count, 1)), seed).select("embedding").collect()],
@@ -147,9 +158,6 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = NEIGH
     if not len(fitted):
         fitted = matrix(pa.array([r.embedding for r in vectors.limit(SAMPLE).collect()],
                                  pa.list_(pa.float64())))
-    if not len(fitted):
-        return embeddings.sparkSession.createDataFrame(
-            [], "query_id long, rank int, vec_id long, score double")
     axes = np.random.default_rng(seed).standard_normal((fitted.shape[1], DIMENSIONS))
     tree = KdTree(unit(fitted) @ axes, max(8, LEAF * len(fitted) // count))
     bound = chi_square_bound(confidence, DIMENSIONS)

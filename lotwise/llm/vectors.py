@@ -11,16 +11,18 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """(vec_id, embedding) for vectors with a direction.
 
     Null and empty vectors, those of zeros only and those that hold a null or
-    a component that isn't finite are left out; so are vectors of another
-    length than most have.
+    a component that isn't finite are left out.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                       & (F.abs(x) < float("inf")))
-    usable = (embeddings.select(F.col("vec_id").cast("long"), "embedding")
-              .where(finite & F.exists("embedding", lambda x: x != 0)))
-    common = (usable.groupBy(F.size("embedding").alias("n")).count()
-              .agg(F.max(F.struct("count", "n"))["n"].alias("n")).first().n)
-    return usable.where(F.size("embedding") == (common or 0))
+    return (embeddings.select(F.col("vec_id").cast("long"), "embedding")
+            .where(finite & F.exists("embedding", lambda x: x != 0)))
+
+
+def spaces(vectors: DataFrame) -> list[DataFrame]:
+    """The vectors of each length, such as those of one model; no cosine joins two lengths."""
+    lengths = vectors.select(F.size("embedding").alias("n")).distinct().collect()
+    return [vectors.where(F.size("embedding") == n) for n in sorted(row.n for row in lengths)]
 
 
 def unit(rows: np.ndarray) -> np.ndarray:

@@ -268,3 +268,16 @@ def test_targets_of_small_and_tied_sources(spark):
         sizes = dict(enumerate(sizes))
         found = source_targets(spark.createDataFrame(list(sizes.items()), "source_key int, source_size long"))
         assert {r.source_key: r.target for r in found.collect()} == pytest.approx(plain_targets(sizes))
+
+
+def test_vectors_of_two_lengths_are_two_spaces(spark):
+    rng = np.random.default_rng(4)
+    rows = [rng.standard_normal(n).tolist() for n in [8] * 30 + [3] * 4]
+    rows += [rows[0], rows[31]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    linked = {r.vec_id: r for r in near_duplicate_vectors(table, threshold=0.999).collect()}
+    assert len(linked) == 36
+    assert (linked[34].component_id, linked[34].n_links, linked[35].component_id) == (0, 1, 31)
+    found = nearest_neighbours(table, table.where("vec_id in (0, 31)")).where("rank = 1").collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(0, 34), (31, 35)}
+    assert nearest_neighbours(table, table.where("vec_id = 31")).count() == 4
