@@ -154,8 +154,10 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     text, n = F.col("own.text"), F.col("removed.n")
     left = F.array_join(F.filter(F.split(text, "\n"), lambda line, at: ~F.coalesce(
         F.get("removed.gone", at), F.lit(False))), "\n")
+    # A flag takes a byte, a sixteenth of a narrow row.
+    held = F.count("*") + F.sum(F.size("gone")) / 16
     return docs.alias("own").join(
-        as_small_side(removed, F.sum(F.size("gone"))).alias("removed"),
+        as_small_side(removed, held).alias("removed"),
         F.col("own.doc_id") == F.col("removed.doc_id"), "left").select(
         *[F.col(f"own.`{c}`") for c in docs.columns if c not in ("text", "lines_removed")],
         F.when(n > 0, left).otherwise(text).alias("text"),
