@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import math
-import re
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.llm.arrow import map_texts
 
 UNDETERMINED = "und"
-# Labelled documents of each language that are looked at, and characters taken from them.
+# Whole labelled texts that each language is learned from: at most this many, and
+# no further one once they have this many characters together.
 SAMPLE_DOCS = 64
 SAMPLE_CHARS = 20_000
+# Texts up to this length are picked before longer ones.
+SHORT_CHARS = 2_000
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
-def _words(text: str | None) -> list[str]:
-    return _WORD.findall(text.lower()) if text else []
+def letters_only(text: str | None) -> str:
+    """The words of a text in lower case, with a blank before and after each; '' if it has none."""
+    words = _WORD.findall(text.lower()) if text else []
+    return f" {' '.join(words)} " if words else ""
 
 
 def suffix_automaton(text: str) -> dict:
@@ -62,13 +67,14 @@ def count_phrases(text: str, start: dict) -> int:
 
     A character that the automaton never saw is a phrase of its own.
     """
-    phrases, state = 0, start
+    unseen: dict = {}
+    phrases, state = 0, unseen
     for char in text:
         state = state.get(char)
         if state is None:
             phrases += 1
-            state = start.get(char, start)
-    return phrases + 1
+            state = start.get(char, unseen)
+    return phrases
 
 
 class LanguageParser:
@@ -78,75 +84,50 @@ class LanguageParser:
         self.languages = sorted(samples)
         # A phrase is a pointer into the sample, so a longer sample makes it dearer.
         self._bits = np.array([math.log2(len(samples[name]) + 2) for name in self.languages])
-        self._counts = _TokenCounts([suffix_automaton(samples[name]) for name in self.languages])
+        self._starts = [suffix_automaton(samples[name]) for name in self.languages]
 
     def __call__(self, text: str | None) -> tuple[str, float, float]:
         """(language, its odds against the others, phrases for each letter)."""
-        *phrases, letters = self._counts.total(text.lower().split()) if text else [0]
-        if not letters or not self.languages:
+        words = letters_only(text)
+        if not words or not self.languages:
             return UNDETERMINED, 0.0, 0.0
+        phrases = np.array([count_phrases(words, start) for start in self._starts])
         bits = phrases * self._bits
         best = int(bits.argmin())
         odds = 1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()
-        return self.languages[best], float(odds), float(phrases[best] / letters)
-
-
-class _TokenCounts(dict):
-    """Row of each token in a table of its phrases in every language and of its letters."""
-
-    SIZE = 250_000
-
-    def __init__(self, starts: list[dict]):
-        super().__init__()
-        self._starts = starts
-        self._table = np.zeros((self.SIZE, len(starts) + 1), np.int64)
-
-    def __missing__(self, token: str) -> int:
-        words = _WORD.findall(token)
-        row = self[token] = len(self)
-        self._table[row] = [*(sum(count_phrases(f" {word} ", start) for word in words)
-                              for start in self._starts), sum(map(len, words))]
-        return row
-
-    def total(self, tokens: list[str]) -> np.ndarray:
-        """Sums over the tokens; some thousands at a time, so that the table has room for all."""
-        total = np.zeros(self._table.shape[1], np.int64)
-        for start in range(0, len(tokens), self.SIZE // 4):
-            part = tokens[start:start + self.SIZE // 4]
-            if len(self) + len(part) > self.SIZE:
-                self.clear()
-            total += self._table[np.fromiter(map(self.__getitem__, part), np.int64, len(part))].sum(0)
-        return total
+        return self.languages[best], float(odds), float(phrases[best] / (len(words) - words.count(" ")))
 
 
 def language_samples(labelled: DataFrame, docs_each: int = SAMPLE_DOCS,
                      chars: int = SAMPLE_CHARS) -> dict[str, str]:
-    """Text of each language in ``labelled`` (doc_id, text, lang), of a bounded length.
+    """Words of some whole texts of each language in ``labelled`` (doc_id, text, lang).
 
-    The documents are picked by a hash of their ids, then read whole; so what
-    reaches the caller is bounded by the number of languages.
+    Texts are picked by a hash of their ids, short ones first, until a language
+    has ``chars`` characters; so what reaches the caller is bounded by the
+    number of languages, unless a language has long texts only.
     """
-    named = labelled.where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (named.select("doc_id", "lang").withColumn("n", F.row_number().over(order))
+    named = labelled.where("lang is not null and text is not null").select(
+        "doc_id", "lang", "text", F.ceil(F.length("text") / SHORT_CHARS).alias("pages"),
+        F.xxhash64("doc_id").alias("draw"))
+    order = Window.partitionBy("lang").orderBy("pages", "draw", "doc_id")
+    picked = (named.drop("text").withColumn("n", F.row_number().over(order))
               .where(F.col("n") <= docs_each).select("doc_id").collect())
     samples: dict[str, str] = {}
-    rows = named.where(F.col("doc_id").isin([r.doc_id for r in picked])).select(
-        "doc_id", "lang", "text")
-    for row in sorted(rows.collect(), key=lambda r: (len(r.text), r.doc_id), reverse=True):
-        before = samples.get(row.lang, " ")
+    rows = named.where(F.col("doc_id").isin([r.doc_id for r in picked])).collect()
+    for row in sorted(rows, key=lambda r: (r.pages, r.draw, r.doc_id, r.text)):
+        before = samples.get(row.lang, "")
         if len(before) < chars:
-            samples[row.lang] = (before + " ".join(_words(row.text)) + " ")[:chars]
-    return {lang: text for lang, text in samples.items() if text.strip()}
+            samples[row.lang] = before + letters_only(row.text)
+    return {lang: text for lang, text in samples.items() if text}
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """The language of each whole text of ``docs``, learned from ``labelled``.
 
-    Each language has a suffix automaton of some labelled text. A text is cut
-    into longest matches, word by word with the blanks around it; the language
-    in which this takes the fewest bits (phrases times the bits of a pointer
-    into its sample) wins, ties to the first by name.
+    Each language has a suffix automaton of some labelled texts. The words of a
+    text, joined by blanks, are cut into longest matches, which may run across
+    words; the language in which this takes the fewest bits (phrases times the
+    bits of a pointer into its sample) wins, ties to the first by name.
 
     Returns ``doc_id``, ``lang_pred``, ``score`` (0 to 1, odds against the other
     languages) and ``phrase_rate`` (phrases for each letter: near 1 if no

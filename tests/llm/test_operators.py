@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.components import components
 from lotwise.llm.jaccard_join import jaccard_join
-from lotwise.llm.languages import identify_languages
+from lotwise.llm.languages import count_phrases, identify_languages, suffix_automaton
 from lotwise.llm.line_dedup import dedup_lines
 from lotwise.llm.mixing import mix_sources, source_targets
 from lotwise.llm.near_vectors import near_duplicate_vectors
@@ -107,6 +107,26 @@ def test_languages_of_odd_texts(spark, docs):
     assert {r.lang_pred for r in identify_languages(docs, labelled.limit(0)).collect()} == {"und"}
 
 
+def test_phrases_are_longest_matches_across_words():
+    for _ in range(300):
+        sample, text = ("".join(random.choices("ab c", k=random.randint(1, 40))) for _ in "12")
+        phrases, at = 0, 0
+        while at < len(text):
+            end = at + 1
+            while end < len(text) and text[at:end + 1] in sample:
+                end += 1
+            phrases, at = phrases + 1, end
+        assert count_phrases(text, suffix_automaton(sample)) == phrases
+
+
+def test_signs_and_numbers_are_not_letters(spark):
+    texts = ["½ ②", "12 _", "\u0301", "हिन्दी", "one two"]
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identify_languages(docs, docs).collect()}
+    assert [found[i] for i in range(5)] == ["und"] * 3 + ["xx"] * 2
+
+
 def test_documents_alike(spark, docs, texts):
     sets = {}
     for i, text in enumerate(texts):
@@ -169,6 +189,20 @@ def test_shards(spark, docs):
     assert {r.doc_id: r.size for r in place_documents(docs).collect()}[0] == 1
 
 
+@pytest.mark.parametrize("founding", [5, 16])
+def test_added_shards_take_documents_only_into_themselves(spark, founding):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    before = None
+    for shards in range(founding, founding + 3):
+        rows = place_documents(docs, shards, founding).collect()
+        now = {r.doc_id: r.shard for r in rows}
+        assert set(now.values()) == set(range(shards))
+        if before:
+            assert now == before
+        before = {r.doc_id: r.grown_shard for r in rows}
+        assert {before[i] for i in now if before[i] != now[i]} == {shards}
+
+
 def test_good_texts_are_sampled(spark):
     rows = [(i, sentence(30) + (" junk ### junk" * 5 if i % 4 == 0 else "")) for i in range(400)]
     docs = spark.createDataFrame([*rows, (999, None)], "doc_id long, text string")
