@@ -15,12 +15,18 @@ RACKS_OF_REGION = 2
 Tree = dict[int, dict[int, dict[int, float]]]
 
 
-def shard_tree(shards: int) -> Tree:
-    """Shards 0 up to ``shards``, all of weight 1, in racks of 4 and regions of 2 racks."""
+def shard_tree(shards: int, founding: int = SHARDS) -> Tree:
+    """Shards 0 up to ``shards``, all of weight 1.
+
+    The first ``founding`` ones stand in racks of 4 and regions of 2 racks. Each
+    later one is a region of its own, so it took documents only into itself.
+    """
     tree: Tree = {}
-    for shard in range(shards):
+    for shard in range(min(shards, founding)):
         rack = shard // SHARDS_OF_RACK
         tree.setdefault(rack // RACKS_OF_REGION, {}).setdefault(rack, {})[shard] = 1.0
+    for shard in range(founding, shards):
+        tree[len(tree)] = {shard: {shard: 1.0}}
     return tree
 
 
@@ -66,7 +72,8 @@ def shard_of(key: Column, tree: Tree) -> Column:
         "rack", racks, lambda shards: _draw(key, "shard", shards)))
 
 
-def place_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def place_documents(docs: DataFrame, shards: int = SHARDS,
+                    founding: int | None = None) -> DataFrame:
     """Shard and slot of each document.
 
     ``docs`` has ``doc_id`` (unique) and ``text``; other columns are ignored.
@@ -74,15 +81,17 @@ def place_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     (bytes of the text in UTF-8 and 1 for its end), ``text_crc32`` (null texts:
     0), ``shard``, ``slot`` (0, 1, 2, ... in each shard, in the order of a hash)
     and ``grown_shard``: its place if one more shard joins as a region of its own.
+    ``founding`` is the number of shards that the layout began with (by default
+    ``SHARDS``, or all if there are fewer); keep it when shards are added.
     """
-    tree = shard_tree(shards)
-    new_region = {max(tree, default=-1) + 1: {-1: {shards: 1.0}}}
+    founding = min(shards, SHARDS) if founding is None else founding
+    tree, grown = (shard_tree(n, founding) for n in (shards, shards + 1))
     text = F.coalesce(F.col("text"), F.lit(""))
     placed = docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         shard_of(F.col("doc_id"), tree).cast("int").alias("shard"),
-        shard_of(F.col("doc_id"), tree | new_region).cast("int").alias("grown_shard"),
+        shard_of(F.col("doc_id"), grown).cast("int").alias("grown_shard"),
         F.lit(1).alias("one"))
     order = [F.xxhash64("doc_id", F.lit("slot")), F.col("doc_id")]
     return (with_total_before(placed, ["shard"], order, "one", "slot")
