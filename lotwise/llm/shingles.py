@@ -53,9 +53,13 @@ class Shingles:
 
     def __init__(self, flat: np.ndarray, lengths: np.ndarray, width: int):
         """``flat`` holds the sequences, each followed by ``width - 1`` zeros."""
-        self.starts = np.concatenate([[0], np.cumsum(lengths + width - 1)[:-1]]).astype(np.int64)
-        self.ends = self.starts + np.maximum(lengths - width + 1, 1)
-        self.hashes = mixed(_windows(flat.astype(np.uint64), width))
+        counts = np.maximum(lengths - width + 1, 1)
+        self.ends = np.cumsum(counts)
+        self.starts = self.ends - counts
+        # N-grams that reach from one sequence into the next are left out.
+        skipped = np.cumsum(lengths + width - 1) - (lengths + width - 1) - self.starts
+        own = np.arange(counts.sum()) + np.repeat(skipped, counts)
+        self.hashes = mixed(_windows(flat.astype(np.uint64), width)[own])
 
     @classmethod
     def of_texts(cls, texts: list[str], width: int) -> Shingles:
@@ -73,22 +77,23 @@ class Shingles:
 
     def sets(self) -> list[np.ndarray]:
         """The sorted distinct n-grams of each sequence."""
-        return [np.unique(self.hashes[a:b]) for a, b in zip(self.starts, self.ends)]
+        grams, cuts = self.hashes.copy(), list(zip(self.starts.tolist(), self.ends.tolist()))
+        for a, b in cuts:
+            grams[a:b].sort()
+        new = np.append(True, grams[1:] != grams[:-1])
+        new[self.starts] = True
+        return [grams[a:b][new[a:b]] for a, b in cuts]
 
     def bands(self, bands: int, rows: int) -> np.ndarray:
         """Bucket of each sequence in each band, as an array (sequences, bands) of longs."""
         rng = np.random.default_rng(20240229)
         factors = rng.integers(0, 1 << 32, bands * rows, dtype=np.uint32) | np.uint32(1)
-        # Every other cut ends a sequence's n-grams; what lies between two sequences is skipped.
-        cuts = np.stack([self.starts, self.ends], 1).ravel()
-        if cuts[-1] >= len(self.hashes):
-            cuts = cuts[:-1]
         short = (self.hashes >> np.uint64(32)).astype(np.uint32)
         out = np.empty((len(self.starts), bands), np.uint64)
         for band in range(bands):
             key = np.full(len(self.starts), band + 1, np.uint64)
             for factor in factors[band * rows:(band + 1) * rows]:
-                least = np.minimum.reduceat(short * factor, cuts)[::2]
+                least = np.minimum.reduceat(short * factor, self.starts)
                 key = mixed(key * _PRIME + least)
             out[:, band] = (key << np.uint64(BAND_BITS)) | np.uint64(band)
         return out.view(np.int64)
