@@ -117,7 +117,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD,
     lines joined by likeness, directly or over others, the first one stays, by
     doc_id and place. Blank lines always stay.
     """
-    breaks = F.length("text") - F.length(F.translate("text", "\n", ""))
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
     lines = docs.agg(F.sum(breaks + 1)).first()[0] or 1
     bands, rows = choose_bands(threshold, recall, BACKGROUND, CHANCE / lines)
     signed = saved(_signatures(docs, bands, rows), "lines")
