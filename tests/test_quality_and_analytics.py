@@ -223,3 +223,11 @@ def test_hourly_occupancy_equals_a_brute_force_count(spark, sf001):
     assert set(got) == {k for k, v in want.items() if v > 0}
     for k, v in got.items():
         assert v == pytest.approx(want[k], abs=1e-9)
+
+
+def test_repeated_keys_are_sought_in_more_tasks_as_a_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PAIRS_PER_TASK", 50)
+    rows = spark.range(400).selectExpr("id", "concat('P-', id div 2) as license_plate")
+    found = quality._repeated("vehicles", rows)
+    assert found.rdd.getNumPartitions() == 17
+    assert sorted((r.id, r.rule) for r in found.collect()) == [(i, "unique") for i in range(400)]
