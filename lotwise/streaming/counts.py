@@ -6,7 +6,9 @@ state, so a restarted query resumes without counting a row twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +18,8 @@ from lotwise.sources import schemas
 from lotwise.streaming.arrivals import (arrival_slices, as_event_time, in_file_order, replay_into,
                                         run_to_end)
 
+# The length of the windows in which requests are counted.
+WINDOW = "15 minutes"
 # How much older than the largest time already read a request may be.
 LATENESS = "15 minutes"
 # Rows of the log among which a running maximum is taken one by one.
@@ -86,57 +90,90 @@ def on_time(requests: DataFrame, largest, lateness: str = LATENESS) -> DataFrame
     tops = (blocks.groupBy("block").agg(F.max("ts").alias("top"))
             .select("block", F.max("top").over(above).alias("earlier")))
     read = F.greatest("earlier", F.max("ts").over(inside), F.lit(largest).cast("timestamp_ntz"))
-    return (blocks.join(tops, "block").withColumn("read", read)
+    return (blocks.join(F.broadcast(tops), "block").withColumn("read", read)
             .where(F.col("read").isNull() | (F.col("ts") >= F.col("read") - F.expr(f"INTERVAL {lateness}")))
             .select(requests.columns))
 
 
 class RequestScreen:
-    """Drops late requests from a stream of the log, batch by batch.
-
-    The requests kept are written under their micro-batch's number, and so is
-    the largest time read, from which the next micro-batch goes on. A repeated
-    micro-batch overwrites its own output.
+    """Counts a stream's API requests per window and address, batch by batch.
+
+    Late requests are dropped and identical rows count once, also across
+    batches: a copy that is not late can only repeat one of the requests of the
+    last minutes, which each micro-batch keeps. The counts, these requests and
+    the largest time read are written under the micro-batch's number, so a
+    repeated micro-batch overwrites its own output. Whole rows are shuffled
+    only here, and never enter a stream's state.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.kept, self.times = spark, f"{folder}/kept", f"{folder}/times"
+        self.spark, self.times = spark, f"{folder}/times"
+        self.counted, self.recent = f"{folder}/counted", f"{folder}/recent"
         self.empty = spark.createDataFrame([], "largest timestamp_ntz, batch_id int")
         _write_batch(self.empty, self.times)
+        _write_batch(spark.createDataFrame([], _with_batch_id(schemas.API_REQUESTS)), self.recent)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        number = F.lit(batch_id).alias("batch_id")
+        names = schemas.API_REQUESTS.names
         times = self.spark.read.schema(self.empty.schema).parquet(self.times)
         earlier = times.where(F.col("batch_id") < batch_id).agg(F.max("largest")).first()[0]
-        largest = batch.agg(F.greatest(F.max("ts"), F.lit(earlier).cast("timestamp_ntz"))
-                            .alias("largest"))
-        _write_batch(on_time(batch, earlier).withColumn("batch_id", F.lit(batch_id)), self.kept)
-        _write_batch(largest.withColumn("batch_id", F.lit(batch_id)), self.times)
+        largest = batch.agg(F.greatest(F.max("ts"), F.lit(earlier).cast("timestamp_ntz"))).first()[0]
+        before = (self.spark.read.schema(_with_batch_id(schemas.API_REQUESTS)).parquet(self.recent)
+                  .where((F.col("batch_id") < batch_id) & _since(earlier)))
+        rows = (api_rows(on_time(batch, earlier)).select(*names, F.lit(False).alias("known"))
+                .unionByName(before.select(*names, F.lit(True).alias("known"))))
+        # Copies share a window and an address, so one shuffle serves both aggregations.
+        counts = (rows.withColumn("event_time", F.window("ts", WINDOW).start)
+                  .repartition("event_time", "ip_address")
+                  .groupBy("event_time", *names).agg(F.bool_or("known").alias("known"))
+                  .where(~F.col("known"))
+                  .groupBy("event_time", "ip_address").agg(F.count(F.lit(1)).alias("requests")))
+        self._write_counts(counts.unionByName(self._time_read(largest)), batch_id)
+        _write_batch(api_rows(batch).where(_since(largest)).select(*names, number), self.recent)
+        _write_batch(self.spark.range(1).select(
+            F.lit(largest).cast("timestamp_ntz").alias("largest"), number), self.times)
 
     def query(self, stream: DataFrame, checkpoint: str):
         return (stream.writeStream.foreachBatch(self.process)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True))
 
     def finish(self) -> None:
-        """Add a row an hour after all others, which completes every window of a finished log."""
-        last = self.spark.read.parquet(self.times).agg(F.max("largest").alias("ts"))
-        names = [f.name for f in schemas.API_REQUESTS.fields if f.name != "ts"]
-        _write_batch(last.where("ts is not null").select(
-            (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("ts"),
-            *[F.lit(None).cast(schemas.API_REQUESTS[n].dataType).alias(n) for n in names],
-            F.lit(None).cast("long").alias("position"), F.lit(-1).alias("batch_id")), self.kept)
+        """Add a time an hour after all others, which completes every window of a finished log."""
+        last = self.spark.read.parquet(self.times).agg(F.max("largest")).first()[0]
+        self._write_counts(self._time_read(last and last + datetime.timedelta(hours=1)), -1)
+
+    def _time_read(self, largest) -> DataFrame:
+        """A row that counts nothing and tells the watermark how far the log was read."""
+        return self.spark.range(1).select(F.lit(largest).cast("timestamp_ntz").alias("event_time"),
+                                          F.lit(None).cast("string").alias("ip_address"),
+                                          F.lit(0).cast("long").alias("requests"))
+
+    def _write_counts(self, counts: DataFrame, batch_id: int) -> None:
+        _write_batch(counts.withColumn("batch_id", F.lit(batch_id)), self.counted)
+
+
+def _with_batch_id(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
+
+
+def _since(largest) -> Column:
+    """True for requests that are not late once ``largest`` was read."""
+    return F.col("ts") >= F.lit(largest).cast("timestamp_ntz") - F.expr(f"INTERVAL {LATENESS}")
 
 
-def rate_limit_query(stream: DataFrame, out: str, checkpoint: str, window: str = "15 minutes",
+def rate_limit_query(stream: DataFrame, out: str, checkpoint: str, window: str = WINDOW,
                      lateness: str = LATENESS, limit: int = 100):
     """Epoch-aligned windows in which an address made more than ``limit`` API requests.
 
-    Identical rows count once. The watermark follows all requests; once it has
-    passed a window's end, the window is emitted, once, and its state dropped.
+    ``stream`` holds the counts of a ``RequestScreen``. The watermark follows
+    all requests; once it has passed a window's end, the window is emitted,
+    once, and its state dropped.
     """
-    events = as_event_time(stream, "ts", "event_time").withWatermark("event_time", lateness)
-    distinct = api_rows(events).dropDuplicates([*schemas.API_REQUESTS.names, "event_time"])
-    counts = (distinct.groupBy(F.window("event_time", window).alias("w"), "ip_address")
-              .agg(F.count(F.lit(1)).alias("request_count"))
+    events = (as_event_time(stream, "event_time", "event_time")
+              .withWatermark("event_time", lateness))
+    counts = (events.groupBy(F.window("event_time", window).alias("w"), "ip_address")
+              .agg(F.sum("requests").alias("request_count"))
               .where(F.col("request_count") > limit)
               .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "ip_address",
                       "request_count", (F.col("request_count") - limit).alias("excess")))
@@ -155,11 +192,11 @@ def stream_rate_limit_breaches(spark: SparkSession, requests: DataFrame,
     incoming, out = f"{run}/incoming", f"{run}/out"
     screen = RequestScreen(spark, run)
     schema = T.StructType([*schemas.API_REQUESTS.fields, T.StructField("position", T.LongType())])
-    kept = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
+    counted = "event_time timestamp_ntz, ip_address string, requests bigint, batch_id int"
 
     def count():
-        return rate_limit_query(spark.readStream.schema(kept).parquet(screen.kept), out,
-                                f"{run}/counted", limit=limit).start()
+        return rate_limit_query(spark.readStream.schema(counted).parquet(screen.counted), out,
+                                f"{run}/emitted", limit=limit).start()
 
     def start():
         run_to_end(screen.query(spark.readStream.schema(schema).parquet(incoming),
